@@ -251,8 +251,8 @@ def running_totals(
     ``rows`` carries the order keys of :func:`with_order_keys`.  ``measures``
     maps output names to the column summed (NULLs ignored, 0 when none).
     Returns ``rows`` with ``encounter_sequence_number`` and one column per
-    measure.  ``extra_bucket_columns``, keyed by the cohort keys and
-    ``YEAR_SORT``, is attached to each bucket before the single join back to
+    measure.  ``extra_bucket_columns``, keyed by the cohort keys (and
+    ``YEAR_SORT`` when it has that column), is attached to each bucket before the single join back to
     the rows, so per-cohort and per-year values ride along without another
     shuffle of the rows.
     """
@@ -280,7 +280,8 @@ def running_totals(
         extra = extra.drop(*keys)
         for a, b in zip(enk, nk):
             extra = extra.withColumnRenamed(a, b)
-        offsets = offsets.join(extra, nk + [YEAR_SORT], "left")
+        on = nk + ([YEAR_SORT] if YEAR_SORT in extra.columns else [])
+        offsets = offsets.join(extra, on, "left")
 
     joined = staged.join(offsets, bucket, "inner")
     within = Window.partitionBy(*bucket).orderBy(schema.LINE_NUMBER)

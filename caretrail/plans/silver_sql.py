@@ -113,13 +113,13 @@ SILVER_QUALITY_GATES_SQL = (
     SILVER_CTE
     + "\n"
     + "\nUNION ALL\n".join(
-        [_check_select("null_rate", c, f"count_if({c} IS NULL)", 5, "enriched") for c in schema.NULL_RATE_COLUMNS]
+        [_check_select("null_rate", c, f"(count(*) FILTER (WHERE {c} IS NULL))", 5, "enriched") for c in schema.NULL_RATE_COLUMNS]
         + [
             _check_select(
                 "duplicate_rate", "business_row", "count(*) - (SELECT count(*) FROM silver)", 10, "enriched"
             )
         ]
-        + [_check_select("negative_rate", c, f"count_if({c} < 0)", 0.5, "enriched") for c in schema.NEGATIVE_RATE_COLUMNS]
+        + [_check_select("negative_rate", c, f"(count(*) FILTER (WHERE {c} < 0))", 0.5, "enriched") for c in schema.NEGATIVE_RATE_COLUMNS]
     )
 )
 

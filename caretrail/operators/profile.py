@@ -205,18 +205,19 @@ def modal_payer(silver: DataFrame, keys: list[str] | None = None, payer: str = "
     )
 
 
-# Columns whose last non-NULL value as of a row's year the gold profile carries.
-MOST_RECENT_SOURCES = {
-    "most_recent_diagnosis_code": code_int("CCS_Diagnosis_Code"),
-    "most_recent_diagnosis": F.col("CCS_Diagnosis_Description"),
-    "most_recent_procedure_code": code_int("CCS_Procedure_Code"),
-    "most_recent_procedure": F.col("CCS_Procedure_Description"),
-    "most_recent_drg_code": code_int("APR_DRG_Code"),
-    "most_recent_drg_description": F.col("APR_DRG_Description"),
-    "most_recent_facility_id": F.col("Facility_Id"),
-    "most_recent_facility_name": F.col("Facility_Name"),
-    "most_recent_disposition": F.col("Patient_Disposition"),
-}
+def most_recent_sources() -> dict[str, Column]:
+    """Columns whose last non-NULL value as of a row's year the gold profile carries."""
+    return {
+        "most_recent_diagnosis_code": code_int("CCS_Diagnosis_Code"),
+        "most_recent_diagnosis": F.col("CCS_Diagnosis_Description"),
+        "most_recent_procedure_code": code_int("CCS_Procedure_Code"),
+        "most_recent_procedure": F.col("CCS_Procedure_Description"),
+        "most_recent_drg_code": code_int("APR_DRG_Code"),
+        "most_recent_drg_description": F.col("APR_DRG_Description"),
+        "most_recent_facility_id": F.col("Facility_Id"),
+        "most_recent_facility_name": F.col("Facility_Name"),
+        "most_recent_disposition": F.col("Patient_Disposition"),
+    }
 
 
 def as_of_latest(rows: DataFrame, keys: list[str], sources: dict[str, Column] | None = None) -> DataFrame:
@@ -228,7 +229,7 @@ def as_of_latest(rows: DataFrame, keys: list[str], sources: dict[str, Column] |
     (cohort, year) by a grouped ``max_by`` and the resulting small table is
     windowed per cohort.
     """
-    sources = sources or MOST_RECENT_SOURCES
+    sources = sources or most_recent_sources()
     order = F.struct(F.col(schema.SOURCE_FILE), F.col(schema.LINE_NUMBER))
     per_year = rows.groupBy(*keys, YEAR_SORT).agg(
         *[F.max_by(expr, F.when(expr.isNotNull(), order)).alias(name) for name, expr in sources.items()]

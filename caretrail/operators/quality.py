@@ -39,10 +39,10 @@ def violation_checks(df: DataFrame, rules: Sequence[tuple[str, str, Column, floa
         "__total as total",
         f"stack({len(rules)}, {stack}) as (check, subject, violations, threshold)",
     )
-    return _finish(long)
+    return finish_checks(long)
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def finish_checks(df: DataFrame) -> DataFrame:
     out = df.withColumn("pct", pct(F.col("violations"), F.col("total")))
     out = out.withColumn("passed", F.col("pct") <= F.col("threshold"))
     return out.select(
@@ -90,7 +90,7 @@ def check_duplicates(
         "total",
         F.lit(float(threshold)).alias("threshold"),
     )
-    return _finish(long)
+    return finish_checks(long)
 
 
 def check_min_rows(df: DataFrame, n: int = 1) -> bool:

@@ -85,6 +85,61 @@ def _risk_rank(label: Column) -> Column:
     )
 
 
+def cohort_value_sets(silver: DataFrame, keys: list[str]) -> DataFrame:
+    """Per cohort, the distinct values behind the distinct counts and the string picks.
+
+    Each row contributes five (kind, value, detail) tuples: diagnosis code,
+    (payer, year), facility id, mortality risk and (kept severity label,
+    severity code).  Grouping on them is a hash aggregate whose output is
+    bounded by the number of distinct values per cohort, not by rows, so the
+    string comparisons that follow run on a small table.
+    """
+    sev_label = F.col("APR_Severity_of_Illness_Description")
+    sev_kept = F.when(sev_label.isin("Extreme", "Major", "Moderate"), sev_label).otherwise(F.lit("Minor"))
+    year_last = F.coalesce(code_int("Discharge_Year"), F.lit(NULL_YEAR_LAST)).cast("string")
+    sev_code = F.coalesce(code_int("APR_Severity_of_Illness_Code"), F.lit(NULL_YEAR_FIRST)).cast("string")
+
+    def item(kind: str, value: Column, detail: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            value.cast("string").alias("value"),
+            (detail if detail is not None else F.lit(None).cast("string")).alias("detail"),
+        )
+
+    items = F.array(
+        item("dx", code_int("CCS_Diagnosis_Code")),
+        item("payer", F.col("Payment_Typology_1"), year_last),
+        item("facility", F.col("Facility_Id")),
+        item("risk", F.col("APR_Risk_of_Mortality")),
+        item("severity", sev_kept, sev_code),
+    )
+    exploded = silver.select(*keys, F.explode(items).alias("__i")).select(*keys, "__i.kind", "__i.value", "__i.detail")
+    return exploded.groupBy(*keys, "kind", "value", "detail").agg(F.count(F.lit(1)).alias("__n"))
+
+
+def cohort_picks(value_sets: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct counts and string picks per cohort, from :func:`cohort_value_sets`."""
+    kind, value, detail = F.col("kind"), F.col("value"), F.col("detail")
+    present = value.isNotNull()
+    return value_sets.groupBy(*keys).agg(
+        F.count(F.when((kind == "dx") & present, 1)).alias("unique_diagnoses"),
+        F.count_distinct(F.when((kind == "payer") & present, value)).alias("unique_payers"),
+        F.count(F.when((kind == "facility") & present, 1)).alias("unique_facilities"),
+        F.min(F.when((kind == "risk") & present, F.struct((-_risk_rank(value)).alias("r"), value.alias("v")))).alias(
+            "__risk"
+        ),
+        F.max(
+            F.when(
+                kind == "severity",
+                F.struct(detail.cast("int").alias("c"), _severity_rank(value).alias("r"), value.alias("v")),
+            )
+        ).alias("__sev"),
+        F.min(F.when((kind == "payer") & present, F.struct(detail.cast("int").alias("y"), value.alias("v")))).alias(
+            "__first_payer"
+        ),
+    )
+
+
 def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Lifetime metrics per cohort, one row per key value (NULL a value of its own).
 
@@ -98,39 +153,36 @@ def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFram
     Moderate, else Minor) of a row with the highest severity code, the worst
     label winning ties; ``first_payer`` is the smallest primary payer of the
     earliest year (NULL year last), ``Unknown`` with none.
+
+    Two hash aggregates over the rows (numeric measures; distinct value
+    sets) meet in one join of per-cohort tables.
     """
     keys = keys or schema.COHORT_KEY
     disp = F.col("Patient_Disposition")
-    risk = F.col("APR_Risk_of_Mortality")
-    sev_label = F.col("APR_Severity_of_Illness_Description")
-    sev_kept = F.when(sev_label.isin("Extreme", "Major", "Moderate"), sev_label).otherwise(F.lit("Minor"))
-    sev_code = F.coalesce(code_int("APR_Severity_of_Illness_Code"), F.lit(NULL_YEAR_FIRST))
-    payer = F.col("Payment_Typology_1")
-    year_last = F.coalesce(code_int("Discharge_Year"), F.lit(NULL_YEAR_LAST))
-
-    agg = silver.groupBy(*keys).agg(
+    measures = silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("encounters"),
         F.sum(_money("Total_Charges")).alias("__sum_chg"),
         F.sum(_money("Total_Costs")).alias("__sum_cost"),
-        F.avg(_money("Total_Charges")).alias("__avg_chg"),
-        F.avg(_money("Total_Costs")).alias("__avg_cost"),
+        F.count("Total_Charges").alias("__n_chg"),
+        F.count("Total_Costs").alias("__n_cost"),
         F.sum("Length_of_Stay").alias("__sum_stay"),
         F.count("Length_of_Stay").alias("__n_stay"),
-        F.count_distinct(code_int("CCS_Diagnosis_Code")).alias("unique_diagnoses"),
-        F.count_distinct(payer).alias("unique_payers"),
-        F.count_distinct(F.col("Facility_Id")).alias("unique_facilities"),
         count_where(F.col("Type_of_Admission") == schema.EMERGENCY_ADMISSION).alias("emergency_count"),
         count_where(F.col("Emergency_Department_Indicator") == schema.ED_YES).alias("ed_visit_count"),
         count_where(disp == schema.HOME_DISPOSITION).alias("home_count"),
         count_where(disp.contains(schema.SNF_MARKER)).alias("snf_count"),
         count_where(disp.contains(schema.HOSPITAL_MARKER)).alias("hospital_count"),
         count_where(disp == schema.EXPIRED_DISPOSITION).alias("__expired"),
-        F.min(F.when(risk.isNotNull(), F.struct((-_risk_rank(risk)).alias("r"), risk.alias("v")))).alias("__risk"),
-        F.max(F.struct(sev_code.alias("c"), _severity_rank(sev_kept).alias("r"), sev_kept.alias("v"))).alias("__sev"),
-        F.min(F.when(payer.isNotNull(), F.struct(year_last.alias("y"), payer.alias("v")))).alias("__first_payer"),
     )
+    picks = cohort_picks(cohort_value_sets(silver, keys), keys)
+    from caretrail.operators.joins import join_null_safe
+
+    agg = join_null_safe(measures, picks, keys, "left")
     both = F.col("__sum_chg").isNotNull() & F.col("__sum_cost").isNotNull()
-    stay_avg = F.try_divide(F.col("__sum_stay").cast("decimal(38,0)"), F.col("__n_stay").cast("decimal(38,0)"))
+
+    def mean(total: str, n: str) -> Column:
+        return F.try_divide(F.col(total).cast("decimal(38,4)"), F.col(n).cast("decimal(38,0)"))
+
     return agg.select(
         *keys,
         "encounters",
@@ -139,12 +191,12 @@ def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFram
         F.when(both, _round_money(F.col("__sum_chg") - F.col("__sum_cost"))).otherwise(F.lit(0.0)).alias(
             "lifetime_gross_margin"
         ),
-        F.coalesce(_round_money(F.col("__avg_chg")), F.lit(0.0)).alias("avg_charge_per_encounter"),
-        F.coalesce(_round_money(F.col("__avg_cost")), F.lit(0.0)).alias("avg_cost_per_encounter"),
-        F.coalesce(_round_money(stay_avg), F.lit(0.0)).alias("avg_length_of_stay"),
-        "unique_diagnoses",
-        "unique_payers",
-        "unique_facilities",
+        F.coalesce(_round_money(mean("__sum_chg", "__n_chg")), F.lit(0.0)).alias("avg_charge_per_encounter"),
+        F.coalesce(_round_money(mean("__sum_cost", "__n_cost")), F.lit(0.0)).alias("avg_cost_per_encounter"),
+        F.coalesce(_round_money(mean("__sum_stay", "__n_stay")), F.lit(0.0)).alias("avg_length_of_stay"),
+        F.coalesce(F.col("unique_diagnoses"), F.lit(0)).alias("unique_diagnoses"),
+        F.coalesce(F.col("unique_payers"), F.lit(0)).alias("unique_payers"),
+        F.coalesce(F.col("unique_facilities"), F.lit(0)).alias("unique_facilities"),
         "emergency_count",
         "ed_visit_count",
         "home_count",

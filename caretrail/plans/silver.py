@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caretrail import schema
 from caretrail.operators.cleanse import clean_discharges
 from caretrail.operators.enrich import enrich_facilities, facility_latest
+from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.quality import check_duplicates, check_negative_rate, check_null_rate
 
 SILVER_TABLE = "silver_encounters"
@@ -72,6 +73,46 @@ def stamp_silver(df: DataFrame, run_ts: dt.datetime, source_system: str = SOURCE
     )
 
 
+def file_ordinals(records: DataFrame) -> DataFrame:
+    """One row per landed file: its path, landing time and 0-based rank in path order.
+
+    This is metadata (one row per file), so the global window is cheap.
+    """
+    files = records.groupBy(schema.SOURCE_FILE).agg(F.max(schema.LANDED_AT).alias(schema.LANDED_AT))
+    w = Window.orderBy(schema.SOURCE_FILE)
+    return files.withColumn("__file_ord", (F.row_number().over(w) - 1).cast("bigint"))
+
+
+_LINE_BITS = 32
+
+
+def dedup_records(cleaned: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """One row per distinct business key of cleaned records, with its first (file, line).
+
+    The first occurrence is reduced as one number, ``file rank * 2^32 +
+    line``, so the aggregate keeps fixed-width buffers and runs as a hash
+    aggregate with map-side combining (a string or struct minimum would
+    force a sort of every row).  File path and landing time are joined back
+    from the file table, which is broadcast once a count shows it is small.
+    """
+    key = key or schema.BUSINESS_KEY
+    files = broadcast_if_small(file_ordinals(cleaned))
+    coded = cleaned.select(*key, schema.SOURCE_FILE, schema.LINE_NUMBER).join(
+        files.select(schema.SOURCE_FILE, "__file_ord"), schema.SOURCE_FILE, "inner"
+    )
+    order = F.shiftleft(F.col("__file_ord"), _LINE_BITS) + F.col(schema.LINE_NUMBER)
+    first = coded.groupBy(*key).agg(F.min(order).alias("__first"))
+    decoded = first.select(
+        *key,
+        F.shiftright(F.col("__first"), _LINE_BITS).alias("__file_ord"),
+        (F.col("__first") - F.shiftleft(F.shiftright(F.col("__first"), _LINE_BITS), _LINE_BITS)).alias(
+            schema.LINE_NUMBER
+        ),
+    )
+    out = decoded.join(files, "__file_ord", "inner")
+    return out.select(*key, schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT)
+
+
 def silver_rows(
     records: DataFrame,
     facility_records: DataFrame | None,
@@ -79,11 +120,15 @@ def silver_rows(
     gender_mapping: dict[str, str] | None = None,
     cap_stay: bool = False,
 ) -> DataFrame:
-    """Full silver build as a lazy plan: clean, enrich with the latest facility row, de-duplicate."""
+    """Full silver build as a lazy plan: clean, de-duplicate, enrich with the latest facility row.
+
+    Enrichment depends on the facility id only, so it runs after the
+    de-duplication, on fewer rows.
+    """
     run_ts = run_ts or dt.datetime(1970, 1, 1)
     dim = facility_latest(facility_records) if facility_records is not None else None
-    batch = prepare_batch(records, dim, gender_mapping, cap_stay)
-    return stamp_silver(dedup_business_rows(batch), run_ts)
+    cleaned = clean_discharges(records, gender_mapping=gender_mapping, cap_stay=cap_stay)
+    return stamp_silver(enrich_facilities(dedup_records(cleaned), dim), run_ts)
 
 
 SILVER_COLUMNS = (

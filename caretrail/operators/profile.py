@@ -272,23 +272,59 @@ def most_recent_sources() -> dict[str, Column]:
     }
 
 
+def order_codes(rows: DataFrame) -> DataFrame:
+    """Add ``__order``: one number that sorts rows by (source file, line number).
+
+    Files are ranked by path on a table with one row per file (broadcast once
+    a count shows it is small); the code is ``file rank * 2^32 + line``.
+    """
+    from caretrail.operators.joins import broadcast_if_small
+
+    files = rows.select(schema.SOURCE_FILE).distinct()
+    ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy(schema.SOURCE_FILE)).cast("bigint"))
+    coded = rows.join(broadcast_if_small(ranked), schema.SOURCE_FILE, "inner")
+    return coded.withColumn("__order", F.shiftleft(F.col("__file_rank"), 32) + F.col(schema.LINE_NUMBER)).drop(
+        "__file_rank"
+    )
+
+
 def as_of_latest(rows: DataFrame, keys: list[str], sources: dict[str, Column] | None = None) -> DataFrame:
     """Per (cohort, year), the last non-NULL value of each source among rows up to that year.
 
     ``rows`` carries the order keys of :func:`with_order_keys`.  All rows of
     the same year see each other and no later year; a NULL year sorts first
-    and sees only NULL-year rows.  Values are first reduced to one per
-    (cohort, year) by a grouped ``max_by`` and the resulting small table is
-    windowed per cohort.
+    and sees only NULL-year rows.
+
+    Every row becomes (source, value) pairs that a hash aggregate reduces to
+    the latest order code per distinct value and (cohort, year); the pick of
+    the latest value per source runs on that reduced table, and the carry
+    across years is a window over one row per (cohort, year).
     """
     sources = sources or most_recent_sources()
-    order = F.struct(F.col(schema.SOURCE_FILE), F.col(schema.LINE_NUMBER))
-    per_year = rows.groupBy(*keys, YEAR_SORT).agg(
-        *[F.max_by(expr, F.when(expr.isNotNull(), order)).alias(name) for name, expr in sources.items()]
+    names = list(sources)
+    coded = order_codes(rows)
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("s"), expr.cast("string").alias("v")) for i, expr in enumerate(sources.values())]
+    )
+    exploded = coded.select(*keys, YEAR_SORT, "__order", F.explode(pairs).alias("__p")).select(
+        *keys, YEAR_SORT, "__order", F.col("__p.s").alias("__s"), F.col("__p.v").alias("__v")
+    )
+    # NULL values stay as a group of their own so that every (cohort, year) keeps a row,
+    # which carries the previous years' values forward.
+    latest_per_value = exploded.groupBy(*keys, YEAR_SORT, "__s", "__v").agg(F.max("__order").alias("__order"))
+    picked = [(F.col("__s") == i) & F.col("__v").isNotNull() for i in range(len(names))]
+    per_year = latest_per_value.groupBy(*keys, YEAR_SORT).agg(
+        *[
+            F.max_by(F.when(cond, F.col("__v")), F.when(cond, F.col("__order"))).alias(name)
+            for cond, name in zip(picked, names)
+        ]
     )
     w = Window.partitionBy(*keys).orderBy(YEAR_SORT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    types = {name: rows.select(expr).schema.fields[0].dataType for name, expr in sources.items()}
     return per_year.select(
-        *keys, YEAR_SORT, *[F.last(F.col(name), ignorenulls=True).over(w).alias(name) for name in sources]
+        *keys,
+        YEAR_SORT,
+        *[F.last(F.col(name), ignorenulls=True).over(w).cast(types[name]).alias(name) for name in names],
     )
 
 

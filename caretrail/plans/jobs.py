@@ -32,10 +32,11 @@ from caretrail.plans.silver import (
     silver_gates,
     stamp_silver,
 )
-from caretrail.sources.sinks import cut_lineage, replace_partitions, sink_overwrite, sink_partitioned
+from caretrail.sources.sinks import cut_lineage, replace_partitions, sink_append, sink_overwrite, sink_partitioned
 from caretrail.sources.tables import table_exists
 
 CONTROL_TABLE = "load_control"
+RUNS_TABLE = "load_runs"
 SILVER_MARK = "silver_load_timestamp"
 GOLD_MARK = "load_timestamp"
 SUMMARY_TABLES = ["patient_summary", "diagnosis_summary", "facility_summary"]
@@ -96,6 +97,35 @@ def record_load(
     )
     merged = cut_lineage(ctl.upsert_control(read_control(spark, wh), entry))
     sink_overwrite(merged.coalesce(1), wh.path(CONTROL_TABLE))
+    sink_append(entry, wh.path(RUNS_TABLE))
+
+
+def load_history(spark: SparkSession, wh: Warehouse, table: str | None = None, n: int = 10) -> DataFrame:
+    """The ``n`` most recent recorded loads (optionally of one table), newest first.
+
+    ``version`` numbers each table's loads from 1 in the order they were
+    recorded; ``operation`` is the run mode and the remaining metadata are
+    the run's metrics.
+    """
+    if not wh.exists(spark, RUNS_TABLE):
+        return ctl.empty_control(spark).select(F.lit(0).alias("version"), "*").limit(0)
+    runs = ctl.conform_control(wh.read(spark, RUNS_TABLE))
+    if table is not None:
+        runs = runs.filter(F.col("table_name") == table)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("table_name").orderBy("last_updated", "watermark_column")
+    ranked = runs.withColumn("version", F.row_number().over(w)).select(
+        "version",
+        "table_name",
+        F.col("last_updated").alias("timestamp"),
+        F.col("metadata").getItem("run_mode").alias("operation"),
+        F.col("last_batch_record_count").alias("rows_written"),
+        F.col("total_record_count").alias("rows_total"),
+        "watermark_value",
+        "last_batch_id",
+    )
+    return ranked.orderBy(F.col("timestamp").desc(), F.col("table_name")).limit(n)
 
 
 def stored_mark(spark: SparkSession, wh: Warehouse, table: str, column: str) -> dt.datetime | None:

@@ -95,3 +95,14 @@ def test_running_totals_match_single_window(spark, sf0001):
     )
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_as_of_carries_values_over_years_with_only_nulls(spark):
+    """A year whose rows all lack the value still sees the latest earlier value."""
+    from caretrail.operators.profile import as_of_latest
+
+    rows = _hand_rows()
+    silver = with_order_keys(_silver(spark, rows))
+    got = as_of_latest(silver, schema.COHORT_KEY, {"dx": F.col("CCS_Diagnosis_Description")})
+    by_year = {(r["Facility_Id"], r["__year_sort"]): r["dx"] for r in got.collect()}
+    assert by_year == {("1", 2014): "A", ("1", 2015): "A", ("1", 2016): "B", ("2", 2016): "A"}

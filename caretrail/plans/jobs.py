@@ -14,6 +14,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +22,22 @@ from caretrail import schema
 from caretrail.operators import control as ctl
 from caretrail.operators.enrich import facility_latest
 from caretrail.operators.incremental import affected_keys, merge_upsert, replace_groups, semi_join_keys
-from caretrail.operators.quality import QualityGateError, check_min_rows, gate
+from caretrail.operators.quality import (
+    QualityGateError,
+    check_min_rows,
+    check_negative_rate,
+    check_null_rate,
+    finish_checks,
+    gate,
+)
 from caretrail.plans.gold import GOLD_TABLE, build_gold
+from caretrail.operators.enrich import enrich_facilities
 from caretrail.plans.silver import (
     SILVER_COLUMNS,
     SILVER_TABLE,
     batch_id,
-    dedup_business_rows,
+    dedup_records,
     prepare_batch,
-    silver_gates,
     stamp_silver,
 )
 from caretrail.sources.sinks import cut_lineage, replace_partitions, sink_append, sink_overwrite, sink_partitioned
@@ -147,6 +155,25 @@ def _later(a: dt.datetime | None, b: dt.datetime | None) -> dt.datetime | None:
 # Silver ------------------------------------------------------------------------------
 
 
+def batch_gates(batch: DataFrame, deduped: DataFrame) -> DataFrame:
+    """The silver gates of an enriched batch, reusing its de-duplicated rows for the duplicate rate.
+
+    The distinct-record count is the size of the de-duplicated batch, so the
+    35-field key is shuffled once for both the gate and the load.
+    """
+    nulls = check_null_rate(batch, schema.NULL_RATE_COLUMNS, schema.NULL_RATE_THRESHOLD)
+    negs = check_negative_rate(batch, schema.NEGATIVE_RATE_COLUMNS, schema.NEGATIVE_RATE_THRESHOLD)
+    distinct = deduped.count()
+    dups = batch.agg(F.count(F.lit(1)).alias("total")).select(
+        F.lit("duplicate_rate").alias("check"),
+        F.lit("business_row").alias("subject"),
+        (F.col("total") - F.lit(distinct)).alias("violations"),
+        "total",
+        F.lit(schema.DUPLICATE_RATE_THRESHOLD).alias("threshold"),
+    )
+    return nulls.unionByName(finish_checks(dups)).unionByName(negs)
+
+
 @dataclass
 class SilverLoad:
     mode: str
@@ -168,14 +195,16 @@ def run_build_silver(
     if not check_min_rows(records):
         raise EmptyFirstBatchError("the first silver load found no records")
     dim = facility_latest(facility_records) if facility_records is not None else None
-    batch = prepare_batch(records, dim).persist()
+    batch = prepare_batch(records, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = dedup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        gates = gate(silver_gates(batch), on_fail).collect()
-        silver = stamp_silver(dedup_business_rows(batch), run_ts).select(*SILVER_COLUMNS)
+        gates = gate(batch_gates(batch, deduped), on_fail).collect()
+        silver = stamp_silver(enrich_facilities(deduped, dim), run_ts).select(*SILVER_COLUMNS)
         sink_overwrite(silver, wh.path(SILVER_TABLE))
         n_batch = batch.count()
         mark = _max_landed(batch)
     finally:
+        deduped.unpersist()
         batch.unpersist()
     n_silver = wh.read(spark, SILVER_TABLE).count()
     record_load(spark, wh, SILVER_TABLE, "silver", SILVER_MARK, mark, run_ts, n_batch, n_silver,
@@ -206,10 +235,11 @@ def run_upsert_silver(
         n = wh.read(spark, SILVER_TABLE).count()
         return SilverLoad("skipped", 0, n, mark, [])
     dim = facility_latest(facility_records) if facility_records is not None else None
-    batch = prepare_batch(new, dim).persist()
+    batch = prepare_batch(new, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = dedup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        gates = gate(silver_gates(batch), on_fail).collect()
-        fresh = stamp_silver(dedup_business_rows(batch), run_ts).select(*SILVER_COLUMNS)
+        gates = gate(batch_gates(batch, deduped), on_fail).collect()
+        fresh = stamp_silver(enrich_facilities(deduped, dim), run_ts).select(*SILVER_COLUMNS)
         current = wh.read(spark, SILVER_TABLE).select(*SILVER_COLUMNS)
         merged = merge_upsert(current, fresh, schema.BUSINESS_KEY, keep_first=[schema.SOURCE_FILE, schema.LINE_NUMBER,
                                                                               schema.LANDED_AT])
@@ -218,6 +248,7 @@ def run_upsert_silver(
         n_batch = batch.count()
         new_mark = _later(mark, _max_landed(batch))
     finally:
+        deduped.unpersist()
         batch.unpersist()
     n_silver = wh.read(spark, SILVER_TABLE).count()
     record_load(spark, wh, SILVER_TABLE, "silver", SILVER_MARK, new_mark, run_ts, n_batch, n_silver,
@@ -271,7 +302,8 @@ def run_refresh_gold(
     if not check_min_rows(changed):
         return GoldLoad("skipped", 0, 0, mark)
     cohorts = cut_lineage(affected_keys(changed, keys))
-    history = semi_join_keys(silver, cohorts, keys)
+    # The history feeds several aggregates of the rebuild; it is read from silver once.
+    history = semi_join_keys(silver, cohorts, keys).persist(StorageLevel.MEMORY_AND_DISK)
     fresh = build_gold(history, run_ts, keys)
     gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
     groups = cohorts.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
@@ -280,6 +312,7 @@ def run_refresh_gold(
     in_parts = semi_join_keys(old, parts, schema.GOLD_PARTITIONS)
     content = cut_lineage(replace_groups(in_parts, fresh, groups, GOLD_COHORT_COLUMNS))
     replace_partitions(content, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
+    history.unpersist()
     new_mark = _later(mark, _max_landed(changed))
     n = wh.read(spark, GOLD_TABLE).count()
     n_cohorts = cohorts.count()

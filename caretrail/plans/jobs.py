@@ -212,6 +212,14 @@ def run_build_silver(
     return SilverLoad("full", n_batch, n_silver, mark, gates)
 
 
+def first_per_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per ``key`` (NULL equal to NULL): the first by (source file, line number)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*key).orderBy(schema.SOURCE_FILE, schema.LINE_NUMBER)
+    return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
+
+
 def run_upsert_silver(
     spark: SparkSession,
     wh: Warehouse,
@@ -219,6 +227,7 @@ def run_upsert_silver(
     facility_records: DataFrame | None,
     run_ts: dt.datetime,
     on_fail: str = "warn",
+    merge_key: list[str] | None = None,
 ) -> SilverLoad:
     """Incremental silver load: records landed after the stored mark, upserted on the business key.
 
@@ -226,6 +235,11 @@ def run_upsert_silver(
     matching silver row takes the batch row's values but keeps the file and
     line where the record was first seen.  With no silver table yet (or no
     mark) this is a full build; an empty batch changes nothing.
+
+    ``merge_key`` swaps the 35-field business key for a coarser one (such as
+    :data:`caretrail.schema.MERGE_KEY_6` or ``MERGE_KEY_11``); the batch is
+    then reduced to its first row per key, and every silver row with that
+    key takes its values.
     """
     mark = stored_mark(spark, wh, SILVER_TABLE, SILVER_MARK)
     if mark is None or not wh.exists(spark, SILVER_TABLE):
@@ -241,8 +255,13 @@ def run_upsert_silver(
         gates = gate(batch_gates(batch, deduped), on_fail).collect()
         fresh = stamp_silver(enrich_facilities(deduped, dim), run_ts).select(*SILVER_COLUMNS)
         current = wh.read(spark, SILVER_TABLE).select(*SILVER_COLUMNS)
-        merged = merge_upsert(current, fresh, schema.BUSINESS_KEY, keep_first=[schema.SOURCE_FILE, schema.LINE_NUMBER,
-                                                                              schema.LANDED_AT])
+        key = merge_key or schema.BUSINESS_KEY
+        if key == schema.BUSINESS_KEY:
+            lineage = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT]
+        else:
+            fresh = first_per_key(fresh, key)
+            lineage = []
+        merged = merge_upsert(current, fresh, key, keep_first=lineage)
         merged = cut_lineage(merged)
         sink_overwrite(merged, wh.path(SILVER_TABLE))
         n_batch = batch.count()

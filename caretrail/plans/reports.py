@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caretrail import schema
 from caretrail.functions import code_int, quality_score, surrogate_key
 from caretrail.functions.columns import MONEY_TYPE
+from caretrail.operators.bookkeeping import apply_slicers
 from caretrail.operators.joins import join_null_safe
 from caretrail.operators.profile import (
     YEAR_SORT,
@@ -72,11 +73,7 @@ def executive_kpis_of(silver: DataFrame, slicers: Mapping[str, Iterable[str]] |
     matches a set.  Cohort values stay those of the whole cohort.
     """
     profile = cohort_profile(silver)
-    sliced = silver
-    for col, values in (slicers or {}).items():
-        values = list(values or [])
-        if values:
-            sliced = sliced.filter(F.col(col).isin(values))
+    sliced = apply_slicers(silver, slicers)
     grouped = by_cohort(sliced, {}, {"__score": F.sum(_score())}, profile=profile)
     return _executive(grouped)
 

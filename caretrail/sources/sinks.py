@@ -23,6 +23,19 @@ def sink_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def sink_append_evolve(df: DataFrame, path: str) -> None:
+    """Append a batch that may carry new columns; older files read them back as NULL.
+
+    Read the table with :func:`read_evolved` (Parquet schema merging).
+    """
+    df.write.mode("append").option("mergeSchema", True).parquet(path)
+
+
+def read_evolved(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table whose files have different columns, as the union of all of them."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 def sink_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
     """Write partitioned by ``by``; rows are rebalanced on those columns so files stay few and large."""
     df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)

@@ -111,3 +111,26 @@ def test_refresh_with_no_new_rows_changes_nothing(spark):
     result = run_refresh_gold(spark, wh, T0 + dt.timedelta(days=1))
     assert result.mode == "skipped"
     assert wh.read(spark, "gold_cohort_profile").count() == before
+
+
+def test_coarse_merge_key_collapses_a_batch_and_overwrites_matches(spark):
+    """With the six-column key, two batch rows that differ only in charges become one row."""
+    from caretrail.sources.tables import records_from_landing_rows
+
+    data = _dir()
+    rows = spark.read.parquet(f"{data}/discharge_rows.parquet")
+    first = rows.orderBy("source_file", "line_number").limit(1)
+    base_row = first.withColumn("total_charges", F.lit("100.00")).withColumn("source_file", F.lit("a.csv"))
+    later_a = first.withColumn("total_charges", F.lit("200.00")).withColumn("source_file", F.lit("b.csv")).withColumn(
+        "file_modified_at", F.col("file_modified_at") + F.expr("INTERVAL 1 DAY"))
+    later_b = later_a.withColumn("total_charges", F.lit("300.00")).withColumn("line_number", F.lit(2).cast("bigint"))
+    wh = Warehouse(tempfile.mkdtemp(prefix="wh-"))
+    run_build_silver(spark, wh, records_from_landing_rows(base_row), None, T0)
+    batch = records_from_landing_rows(base_row.unionByName(later_a).unionByName(later_b))
+    run_upsert_silver(spark, wh, batch, None, T0 + dt.timedelta(minutes=1), merge_key=schema.MERGE_KEY_6)
+    got = [r["Total_Charges"] for r in wh.read(spark, SILVER_TABLE).collect()]
+    assert got == [200.0]
+    wh2 = Warehouse(tempfile.mkdtemp(prefix="wh-"))
+    run_build_silver(spark, wh2, records_from_landing_rows(base_row), None, T0)
+    run_upsert_silver(spark, wh2, batch, None, T0 + dt.timedelta(minutes=1))
+    assert sorted(r["Total_Charges"] for r in wh2.read(spark, SILVER_TABLE).collect()) == [100.0, 200.0, 300.0]

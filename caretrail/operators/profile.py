@@ -275,25 +275,27 @@ def most_recent_sources() -> dict[str, Column]:
 def order_codes(rows: DataFrame) -> DataFrame:
     """Add ``__order``: one number that sorts rows by (source file, line number).
 
-    Files are ranked by path on a table with one row per file (broadcast once
-    a count shows it is small); the code is ``file rank * 2^32 + line``.
+    Files are ranked by path on a table with one row per file, which adaptive
+    execution broadcasts once its measured size is small; the code is
+    ``file rank * 2^32 + line``.
     """
-    from caretrail.operators.joins import broadcast_if_small
-
     files = rows.select(schema.SOURCE_FILE).distinct()
     ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy(schema.SOURCE_FILE)).cast("bigint"))
-    coded = rows.join(broadcast_if_small(ranked), schema.SOURCE_FILE, "inner")
+    coded = rows.join(ranked, schema.SOURCE_FILE, "inner")
     return coded.withColumn("__order", F.shiftleft(F.col("__file_rank"), 32) + F.col(schema.LINE_NUMBER)).drop(
         "__file_rank"
     )
 
 
-def as_of_latest(rows: DataFrame, keys: list[str], sources: dict[str, Column] | None = None) -> DataFrame:
+def as_of_latest(
+    rows: DataFrame, keys: list[str], sources: dict[str, Column] | None = None, whole_life: bool = False
+) -> DataFrame:
     """Per (cohort, year), the last non-NULL value of each source among rows up to that year.
 
     ``rows`` carries the order keys of :func:`with_order_keys`.  All rows of
     the same year see each other and no later year; a NULL year sorts first
-    and sees only NULL-year rows.
+    and sees only NULL-year rows.  With ``whole_life`` every year sees the
+    cohort's latest value overall instead.
 
     Every row becomes (source, value) pairs that a hash aggregate reduces to
     the latest order code per distinct value and (cohort, year); the pick of
@@ -319,7 +321,8 @@ def as_of_latest(rows: DataFrame, keys: list[str], sources: dict[str, Column] |
             for cond, name in zip(picked, names)
         ]
     )
-    w = Window.partitionBy(*keys).orderBy(YEAR_SORT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.unboundedFollowing if whole_life else Window.currentRow
+    w = Window.partitionBy(*keys).orderBy(YEAR_SORT).rowsBetween(Window.unboundedPreceding, upto)
     types = {name: rows.select(expr).schema.fields[0].dataType for name, expr in sources.items()}
     return per_year.select(
         *keys,

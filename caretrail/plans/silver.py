@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from caretrail import schema
 from caretrail.operators.cleanse import clean_discharges
 from caretrail.operators.enrich import enrich_facilities, facility_latest
-from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.quality import check_duplicates, check_negative_rate, check_null_rate
 
 SILVER_TABLE = "silver_encounters"
@@ -93,10 +92,11 @@ def dedup_records(cleaned: DataFrame, key: list[str] | None = None) -> DataFrame
     line``, so the aggregate keeps fixed-width buffers and runs as a hash
     aggregate with map-side combining (a string or struct minimum would
     force a sort of every row).  File path and landing time are joined back
-    from the file table, which is broadcast once a count shows it is small.
+    from the file table (one row per file); its size is only known once it
+    is built, so adaptive execution measures it and broadcasts it when small.
     """
     key = key or schema.BUSINESS_KEY
-    files = broadcast_if_small(file_ordinals(cleaned))
+    files = file_ordinals(cleaned)
     coded = cleaned.select(*key, schema.SOURCE_FILE, schema.LINE_NUMBER).join(
         files.select(schema.SOURCE_FILE, "__file_ord"), schema.SOURCE_FILE, "inner"
     )

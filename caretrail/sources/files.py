@@ -36,10 +36,12 @@ def _relative(path_col: F.Column, root: str) -> F.Column:
 def with_file_lineage(df: DataFrame, root: str) -> DataFrame:
     """Add ``source_file``, ``landed_at`` and ``line_number`` from the scan's file metadata.
 
-    Rows of one file keep their order within each split, and splits are
-    ordered by their start offset, so numbering by (block start, row id)
-    within the file gives the data line.  The window holds one file at a
-    time.
+    Rows keep their order within each split of a file, and splits are
+    ordered by their start offset.  Line numbers are therefore a two-level
+    prefix sum: rows are counted per split, the counts are summed over the
+    earlier splits of the same file (a table with one row per split), and
+    each row adds its position within its own split.  No task ever holds
+    more than one split, however large the file.
     """
     staged = df.select(
         "*",
@@ -48,8 +50,15 @@ def with_file_lineage(df: DataFrame, root: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
     )
-    w = Window.partitionBy(schema.SOURCE_FILE).orderBy("__block", "__row")
-    return staged.withColumn(schema.LINE_NUMBER, F.row_number().over(w).cast("bigint")).drop("__block", "__row")
+    splits = staged.groupBy(schema.SOURCE_FILE, "__block").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(schema.SOURCE_FILE).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        schema.SOURCE_FILE, "__block", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
+    )
+    within = Window.partitionBy(schema.SOURCE_FILE, "__block").orderBy("__row")
+    joined = staged.join(offsets, [schema.SOURCE_FILE, "__block"], "inner")
+    line = (F.col("__offset") + F.row_number().over(within)).cast("bigint")
+    return joined.withColumn(schema.LINE_NUMBER, line).drop("__block", "__row", "__offset")
 
 
 def scan_csv_raw(

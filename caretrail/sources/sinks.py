@@ -37,14 +37,19 @@ def read_evolved(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sink_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:
-    """Write partitioned by ``by``; rows are rebalanced on those columns so files stay few and large."""
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
+    """Write partitioned by ``by``.
+
+    Rows are rebalanced on those columns: adaptive execution merges small
+    partitions into few large files and splits a hot partition value across
+    several tasks, so no single writer receives a third of the table.
+    """
+    df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; the others stay as they are."""
     (
-        df.repartition(*[F.col(c) for c in by])
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

@@ -106,3 +106,17 @@ def test_as_of_carries_values_over_years_with_only_nulls(spark):
     got = as_of_latest(silver, schema.COHORT_KEY, {"dx": F.col("CCS_Diagnosis_Description")})
     by_year = {(r["Facility_Id"], r["__year_sort"]): r["dx"] for r in got.collect()}
     assert by_year == {("1", 2014): "A", ("1", 2015): "A", ("1", 2016): "B", ("2", 2016): "A"}
+
+
+def test_gold_options(spark):
+    """Whole-life recency, the modal payer rule and the post-window de-duplication."""
+    silver = _silver(spark, _hand_rows())
+    life = {r["encounter_discharge_year"]: r for r in build_gold(silver, RUN_TS, recent_over_whole_life=True)
+            .filter("current_encounter_facility_id = '1'").collect()}
+    assert {y: r["most_recent_diagnosis"] for y, r in life.items()} == {2014: "B", 2015: "B", 2016: "B"}
+    modal = build_gold(silver, RUN_TS, payer_rule="modal").filter("current_encounter_facility_id = '1'").collect()
+    assert {r["most_frequent_payer"] for r in modal} == {"Medicare"}
+    twice = silver.unionByName(silver.withColumn("line_number", F.col("line_number") + 10))
+    deduped = build_gold(twice, RUN_TS, dedup_after_windows=True)
+    assert deduped.count() == 4
+    assert deduped.filter("current_encounter_facility_id = '1'").select("total_lifetime_encounters").distinct().first()[0] == 6

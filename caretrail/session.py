@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 # Settings every job relies on: UTC session time, adaptive execution with
-# skew-join splitting and runtime broadcast conversion, no web UI.
+# skew-join splitting and runtime broadcast conversion, no web UI.  A 1 MiB
+# file-open cost lets scans of tables made of a few small files spread over
+# all cores; on large tables the per-core share of bytes sets the split size.
 DEFAULT_CONF = {
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -85,35 +85,47 @@ def _risk_rank(label: Column) -> Column:
     )
 
 
-def cohort_value_sets(silver: DataFrame, keys: list[str]) -> DataFrame:
-    """Per cohort, the distinct values behind the distinct counts and the string picks.
+def profile_items() -> list[Column]:
+    """The (kind, value, detail) tuples each row contributes to the cohort value sets.
 
-    Each row contributes five (kind, value, detail) tuples: diagnosis code,
-    (payer, year), facility id, mortality risk and (kept severity label,
-    severity code).  Grouping on them is a hash aggregate whose output is
-    bounded by the number of distinct values per cohort, not by rows, so the
-    string comparisons that follow run on a small table.
+    Diagnosis code, (payer, year), facility id, mortality risk and (kept
+    severity label, severity code).
     """
     sev_label = F.col("APR_Severity_of_Illness_Description")
     sev_kept = F.when(sev_label.isin("Extreme", "Major", "Moderate"), sev_label).otherwise(F.lit("Minor"))
     year_last = F.coalesce(code_int("Discharge_Year"), F.lit(NULL_YEAR_LAST)).cast("string")
     sev_code = F.coalesce(code_int("APR_Severity_of_Illness_Code"), F.lit(NULL_YEAR_FIRST)).cast("string")
+    return [
+        value_item("dx", code_int("CCS_Diagnosis_Code")),
+        value_item("payer", F.col("Payment_Typology_1"), year_last),
+        value_item("facility", F.col("Facility_Id")),
+        value_item("risk", F.col("APR_Risk_of_Mortality")),
+        value_item("severity", sev_kept, sev_code),
+    ]
 
-    def item(kind: str, value: Column, detail: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(kind).alias("kind"),
-            value.cast("string").alias("value"),
-            (detail if detail is not None else F.lit(None).cast("string")).alias("detail"),
-        )
 
-    items = F.array(
-        item("dx", code_int("CCS_Diagnosis_Code")),
-        item("payer", F.col("Payment_Typology_1"), year_last),
-        item("facility", F.col("Facility_Id")),
-        item("risk", F.col("APR_Risk_of_Mortality")),
-        item("severity", sev_kept, sev_code),
+PROFILE_KINDS = ["dx", "payer", "facility", "risk", "severity"]
+
+
+def value_item(kind: str, value: Column, detail: Column | None = None) -> Column:
+    """One (kind, value as text, detail) struct."""
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        value.cast("string").alias("value"),
+        (detail if detail is not None else F.lit(None).cast("string")).alias("detail"),
+    )
+
+
+def cohort_value_sets(silver: DataFrame, keys: list[str]) -> DataFrame:
+    """Per cohort, the distinct values behind the distinct counts and the string picks.
+
+    Grouping rows on their (kind, value, detail) tuples is a hash aggregate
+    whose output is bounded by the number of distinct values per cohort, not
+    by rows, so the string comparisons that follow run on a small table.
+    """
+    exploded = silver.select(*keys, F.explode(F.array(*profile_items())).alias("__i")).select(
+        *keys, "__i.kind", "__i.value", "__i.detail"
     )
-    exploded = silver.select(*keys, F.explode(items).alias("__i")).select(*keys, "__i.kind", "__i.value", "__i.detail")
     return exploded.groupBy(*keys, "kind", "value", "detail").agg(F.count(F.lit(1)).alias("__n"))
 
 
@@ -140,41 +152,50 @@ def cohort_picks(value_sets: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Lifetime metrics per cohort, one row per key value (NULL a value of its own).
-
-    Money and stay ignore NULLs and round half-up to two places (0 when no
-    value exists); the margin is 0 unless both sums exist.  Counts match
-    labels exactly: emergency admissions, ED indicator ``Y``, ``Home or Self
-    Care``, dispositions containing ``Skilled Nursing`` or ``Hospital``.
-    ``highest_mortality_risk`` is the worst non-NULL risk (Extreme > Major >
-    Moderate > Minor > other, the smallest other text winning), else
-    ``Unknown``; ``highest_severity`` is the kept label (Extreme, Major or
-    Moderate, else Minor) of a row with the highest severity code, the worst
-    label winning ties; ``first_payer`` is the smallest primary payer of the
-    earliest year (NULL year last), ``Unknown`` with none.
-
-    Two hash aggregates over the rows (numeric measures; distinct value
-    sets) meet in one join of per-cohort tables.
-    """
-    keys = keys or schema.COHORT_KEY
+def measure_sum_aggs() -> list[Column]:
+    """Additive per-group sums and counts behind the cohort measures (fixed-width buffers)."""
     disp = F.col("Patient_Disposition")
-    measures = silver.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("encounters"),
+    return [
+        F.count(F.lit(1)).alias("__rows"),
         F.sum(_money("Total_Charges")).alias("__sum_chg"),
         F.sum(_money("Total_Costs")).alias("__sum_cost"),
         F.count("Total_Charges").alias("__n_chg"),
         F.count("Total_Costs").alias("__n_cost"),
-        F.sum("Length_of_Stay").alias("__sum_stay"),
+        F.sum(F.col("Length_of_Stay").cast("bigint")).alias("__sum_stay"),
         F.count("Length_of_Stay").alias("__n_stay"),
-        count_where(F.col("Type_of_Admission") == schema.EMERGENCY_ADMISSION).alias("emergency_count"),
-        count_where(F.col("Emergency_Department_Indicator") == schema.ED_YES).alias("ed_visit_count"),
-        count_where(disp == schema.HOME_DISPOSITION).alias("home_count"),
-        count_where(disp.contains(schema.SNF_MARKER)).alias("snf_count"),
-        count_where(disp.contains(schema.HOSPITAL_MARKER)).alias("hospital_count"),
+        count_where(F.col("Type_of_Admission") == schema.EMERGENCY_ADMISSION).alias("__emergency"),
+        count_where(F.col("Emergency_Department_Indicator") == schema.ED_YES).alias("__ed"),
+        count_where(disp == schema.HOME_DISPOSITION).alias("__home"),
+        count_where(disp.contains(schema.SNF_MARKER)).alias("__snf"),
+        count_where(disp.contains(schema.HOSPITAL_MARKER)).alias("__hospital"),
         count_where(disp == schema.EXPIRED_DISPOSITION).alias("__expired"),
-    )
-    picks = cohort_picks(cohort_value_sets(silver, keys), keys)
+    ]
+
+
+MEASURE_SUMS = [
+    "__rows",
+    "__sum_chg",
+    "__sum_cost",
+    "__n_chg",
+    "__n_cost",
+    "__sum_stay",
+    "__n_stay",
+    "__emergency",
+    "__ed",
+    "__home",
+    "__snf",
+    "__hospital",
+    "__expired",
+]
+
+
+def roll_up_measures(partial: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up partial measure sums (per bucket, per batch) to one row per cohort."""
+    return partial.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in MEASURE_SUMS])
+
+
+def finish_profile(measures: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame:
+    """Final cohort columns from rolled-up measure sums and the per-cohort picks."""
     from caretrail.operators.joins import join_null_safe
 
     agg = join_null_safe(measures, picks, keys, "left")
@@ -185,7 +206,7 @@ def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFram
 
     return agg.select(
         *keys,
-        "encounters",
+        F.col("__rows").alias("encounters"),
         F.coalesce(_round_money(F.col("__sum_chg")), F.lit(0.0)).alias("lifetime_total_charges"),
         F.coalesce(_round_money(F.col("__sum_cost")), F.lit(0.0)).alias("lifetime_total_costs"),
         F.when(both, _round_money(F.col("__sum_chg") - F.col("__sum_cost"))).otherwise(F.lit(0.0)).alias(
@@ -197,12 +218,12 @@ def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFram
         F.coalesce(F.col("unique_diagnoses"), F.lit(0)).alias("unique_diagnoses"),
         F.coalesce(F.col("unique_payers"), F.lit(0)).alias("unique_payers"),
         F.coalesce(F.col("unique_facilities"), F.lit(0)).alias("unique_facilities"),
-        "emergency_count",
-        "ed_visit_count",
-        "home_count",
-        "snf_count",
-        "hospital_count",
-        pct(F.col("home_count"), F.col("encounters")).alias("home_rate"),
+        F.col("__emergency").alias("emergency_count"),
+        F.col("__ed").alias("ed_visit_count"),
+        F.col("__home").alias("home_count"),
+        F.col("__snf").alias("snf_count"),
+        F.col("__hospital").alias("hospital_count"),
+        pct(F.col("__home"), F.col("__rows")).alias("home_rate"),
         F.when(F.col("__expired") > 0, F.lit("Yes")).otherwise(F.lit("No")).alias("ever_expired"),
         F.coalesce(F.col("__risk.v"), F.lit("Unknown")).alias("highest_mortality_risk"),
         F.col("__sev.v").alias("highest_severity"),
@@ -211,6 +232,29 @@ def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFram
     )
 
 
+def cohort_profile(silver: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Lifetime metrics per cohort, one row per key value (NULL a value of its own).
+
+    Money and stay ignore NULLs and round half-up to two places (0 when no
+    value exists); the margin is 0 unless both sums exist.  Counts match
+    labels exactly: emergency admissions, ED indicator ``Y``, ``Home or Self
+    Care``, dispositions containing ``Skilled Nursing`` or ``Hospital``.
+    ``highest_mortality_risk`` is the worst non-NULL risk (Extreme > Major >
+    Moderate > Minor > other, the smallest other text winning), else
+    ``Unknown``; ``highest_severity`` is the kept label (Extreme, Major or
+    Moderate, else Minor) of a row with the highest severity code, the worst
+    label winning ties; ``first_payer`` is the smallest primary payer of the
+    earliest year (NULL year last), ``Unknown`` with none.
+
+    Two hash aggregates over the rows (additive measures; distinct value
+    sets) meet in one join of per-cohort tables.
+    """
+    keys = keys or schema.COHORT_KEY
+    measures = silver.groupBy(*keys).agg(*measure_sum_aggs())
+    picks = cohort_picks(cohort_value_sets(silver, keys), keys)
+    return finish_profile(measures, picks, keys)
+
+
 COHORT_PROFILE_COLUMNS = [
     "encounters",
     "lifetime_total_charges",
@@ -303,27 +347,37 @@ def as_of_latest(
     across years is a window over one row per (cohort, year).
     """
     sources = sources or most_recent_sources()
-    names = list(sources)
     coded = order_codes(rows)
-    pairs = F.array(
-        *[F.struct(F.lit(i).alias("s"), expr.cast("string").alias("v")) for i, expr in enumerate(sources.values())]
-    )
-    exploded = coded.select(*keys, YEAR_SORT, "__order", F.explode(pairs).alias("__p")).select(
-        *keys, YEAR_SORT, "__order", F.col("__p.s").alias("__s"), F.col("__p.v").alias("__v")
+    items = [value_item(name, expr) for name, expr in sources.items()]
+    exploded = coded.select(*keys, YEAR_SORT, "__order", F.explode(F.array(*items)).alias("__i")).select(
+        *keys, YEAR_SORT, "__order", "__i.kind", "__i.value"
     )
     # NULL values stay as a group of their own so that every (cohort, year) keeps a row,
     # which carries the previous years' values forward.
-    latest_per_value = exploded.groupBy(*keys, YEAR_SORT, "__s", "__v").agg(F.max("__order").alias("__order"))
-    picked = [(F.col("__s") == i) & F.col("__v").isNotNull() for i in range(len(names))]
-    per_year = latest_per_value.groupBy(*keys, YEAR_SORT).agg(
+    latest = exploded.groupBy(*keys, YEAR_SORT, "kind", "value").agg(F.max("__order").alias("__order"))
+    types = {name: rows.select(expr).schema.fields[0].dataType for name, expr in sources.items()}
+    return as_of_from_values(latest, keys, types, whole_life)
+
+
+def as_of_from_values(
+    latest: DataFrame, keys: list[str], types: dict, whole_life: bool = False
+) -> DataFrame:
+    """Carry the latest non-NULL value per source across years.
+
+    ``latest`` holds (keys, year sort key, kind, value, __order): the latest
+    order code of each distinct value of each source (kind) in a (cohort,
+    year); ``types`` maps each source to its output type.
+    """
+    names = list(types)
+    picked = {name: (F.col("kind") == name) & F.col("value").isNotNull() for name in names}
+    per_year = latest.groupBy(*keys, YEAR_SORT).agg(
         *[
-            F.max_by(F.when(cond, F.col("__v")), F.when(cond, F.col("__order"))).alias(name)
-            for cond, name in zip(picked, names)
+            F.max_by(F.when(cond, F.col("value")), F.when(cond, F.col("__order"))).alias(name)
+            for name, cond in picked.items()
         ]
     )
     upto = Window.unboundedFollowing if whole_life else Window.currentRow
     w = Window.partitionBy(*keys).orderBy(YEAR_SORT).rowsBetween(Window.unboundedPreceding, upto)
-    types = {name: rows.select(expr).schema.fields[0].dataType for name, expr in sources.items()}
     return per_year.select(
         *keys,
         YEAR_SORT,
@@ -331,22 +385,19 @@ def as_of_latest(
     )
 
 
-def running_totals(
+def bucket_totals(
     rows: DataFrame,
     keys: list[str],
     measures: dict[str, Column],
     chunk_lines: int = DEFAULT_CHUNK_LINES,
-    extra_bucket_columns: DataFrame | None = None,
-) -> DataFrame:
-    """Sequence number and running sums per cohort, as a two-level prefix sum.
-
-    ``rows`` carries the order keys of :func:`with_order_keys`.  ``measures``
-    maps output names to the column summed (NULLs ignored, 0 when none).
-    Returns ``rows`` with ``encounter_sequence_number`` and one column per
-    measure.  ``extra_bucket_columns``, keyed by the cohort keys (and
-    ``YEAR_SORT`` when it has that column), is attached to each bucket before the single join back to
-    the rows, so per-cohort and per-year values ride along without another
-    shuffle of the rows.
+    extra_aggs: list[Column] | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Cut rows into running-total buckets and total each bucket.
+
+    A bucket is (cohort, year, source file, ``chunk_lines``-line chunk), in
+    encounter order.  Returns the staged rows, the bucket table (counts,
+    measure sums and any ``extra_aggs``, with the raw keys) and the names of
+    the NULL-safe key stand-ins.
     """
     chunk = F.floor(F.col(schema.LINE_NUMBER) / F.lit(chunk_lines)).cast("bigint")
     staged = rows.withColumn("__chunk", chunk)
@@ -354,9 +405,24 @@ def running_totals(
         staged = staged.withColumn(f"__m_{name}", expr)
     staged, nk = null_safe_keys(staged, keys)
     bucket = nk + [YEAR_SORT, schema.SOURCE_FILE, "__chunk"]
-
     sums = [F.sum(f"__m_{name}").alias(f"__b_{name}") for name in measures]
-    buckets = staged.groupBy(*bucket).agg(F.count(F.lit(1)).alias("__b_n"), *sums)
+    # The raw keys are determined by their stand-ins; grouping on both keeps them without
+    # a string-valued aggregate (which would turn the hash aggregate into a sort).
+    buckets = staged.groupBy(*bucket, *keys).agg(F.count(F.lit(1)).alias("__b_n"), *sums, *(extra_aggs or []))
+    return staged, buckets, nk
+
+
+def apply_bucket_offsets(
+    staged: DataFrame,
+    buckets: DataFrame,
+    nk: list[str],
+    keys: list[str],
+    measures: list[str],
+    extra_bucket_columns: DataFrame | None = None,
+) -> DataFrame:
+    """Prefix-sum bucket totals per cohort, attach them (and any extra columns) to the rows,
+    and finish each row's sequence number and running sums with a window over its own bucket."""
+    bucket = nk + [YEAR_SORT, schema.SOURCE_FILE, "__chunk"]
     before = (
         Window.partitionBy(*nk)
         .orderBy(YEAR_SORT, schema.SOURCE_FILE, "__chunk")
@@ -388,3 +454,24 @@ def running_totals(
         )
     drop = [c for c in out.columns if c.startswith("__b_") or c.startswith("__o_") or c.startswith("__m_")]
     return out.drop(*drop, *nk, "__chunk")
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: list[str],
+    measures: dict[str, Column],
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    extra_bucket_columns: DataFrame | None = None,
+) -> DataFrame:
+    """Sequence number and running sums per cohort, as a two-level prefix sum.
+
+    ``rows`` carries the order keys of :func:`with_order_keys`.  ``measures``
+    maps output names to the column summed (NULLs ignored, 0 when none).
+    Returns ``rows`` with ``encounter_sequence_number`` and one column per
+    measure.  ``extra_bucket_columns``, keyed by the cohort keys (and
+    ``YEAR_SORT`` when it has that column), is attached to each bucket
+    before the single join back to the rows, so per-cohort and per-year
+    values ride along without another shuffle of the rows.
+    """
+    staged, buckets, nk = bucket_totals(rows, keys, measures, chunk_lines)
+    return apply_bucket_offsets(staged, buckets, nk, keys, list(measures), extra_bucket_columns)

@@ -335,9 +335,10 @@ def run_refresh_gold(
     new_mark = _later(mark, _max_landed(changed))
     n = wh.read(spark, GOLD_TABLE).count()
     n_cohorts = cohorts.count()
-    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, content.count(), n,
+    n_written = content.count()
+    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, n_written, n,
                 {"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)})
-    return GoldLoad("incremental", n_cohorts, content.count(), new_mark)
+    return GoldLoad("incremental", n_cohorts, n_written, new_mark)
 
 
 # Summaries ---------------------------------------------------------------------------

@@ -41,7 +41,7 @@ from caretrail.plans.silver import (
     stamp_silver,
 )
 from caretrail.sources.sinks import cut_lineage, replace_partitions, sink_append, sink_overwrite, sink_partitioned
-from caretrail.sources.tables import table_exists
+from caretrail.sources.tables import scan_since_watermark, table_exists
 
 CONTROL_TABLE = "load_control"
 RUNS_TABLE = "load_runs"
@@ -244,7 +244,7 @@ def run_upsert_silver(
     mark = stored_mark(spark, wh, SILVER_TABLE, SILVER_MARK)
     if mark is None or not wh.exists(spark, SILVER_TABLE):
         return run_build_silver(spark, wh, records, facility_records, run_ts, on_fail)
-    new = records.filter(F.col(schema.LANDED_AT) > F.lit(mark))
+    new = scan_since_watermark(records, schema.LANDED_AT, mark)
     if not check_min_rows(new):
         n = wh.read(spark, SILVER_TABLE).count()
         return SilverLoad("skipped", 0, n, mark, [])
@@ -317,7 +317,7 @@ def run_refresh_gold(
     if mark is None or not wh.exists(spark, GOLD_TABLE):
         return run_build_gold(spark, wh, run_ts, keys)
     silver = wh.read(spark, SILVER_TABLE)
-    changed = silver.filter(F.col(schema.LANDED_AT) > F.lit(mark))
+    changed = scan_since_watermark(silver, schema.LANDED_AT, mark)
     if not check_min_rows(changed):
         return GoldLoad("skipped", 0, 0, mark)
     cohorts = cut_lineage(affected_keys(changed, keys))

@@ -76,3 +76,14 @@ def discharge_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def facility_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed facility records of a data folder."""
     return facility_records_from_landing_rows(read_table(spark, data_dir, "facility_rows"))
+
+
+def scan_since_watermark(df: DataFrame, ts_col: str, mark) -> DataFrame:
+    """Rows strictly after ``mark`` on ``ts_col``; every row when there is no mark or no such column.
+
+    The mark is a literal, so the comparison reaches the Parquet scan as a
+    pushed filter.
+    """
+    if mark is None or ts_col not in df.columns:
+        return df
+    return df.filter(F.col(ts_col) > F.lit(mark))

@@ -45,3 +45,14 @@ def test_surrogate_key_skips_nulls(spark):
 def test_code_nan_is_null(spark):
     df = spark.createDataFrame([("NaN",), ("42",)], "s string")
     assert [r[0] for r in df.select(F.col("s").try_cast("int")).collect()] == [None, 42]
+
+
+def test_scan_since_watermark(spark):
+    import datetime as dt
+
+    from caretrail.sources.tables import scan_since_watermark
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1),), (dt.datetime(2024, 2, 1),)], "t timestamp")
+    assert scan_since_watermark(df, "t", dt.datetime(2024, 1, 1)).count() == 1
+    assert scan_since_watermark(df, "t", None).count() == 2
+    assert scan_since_watermark(df, "missing", dt.datetime(2030, 1, 1)).count() == 2

@@ -319,13 +319,15 @@ def most_recent_sources() -> dict[str, Column]:
 def order_codes(rows: DataFrame) -> DataFrame:
     """Add ``__order``: one number that sorts rows by (source file, line number).
 
-    Files are ranked by path on a table with one row per file, which adaptive
-    execution broadcasts once its measured size is small; the code is
+    Files are ranked by path on a table with one row per file, broadcast once
+    a count (a scan of the file column only) proves it small; the code is
     ``file rank * 2^32 + line``.
     """
+    from caretrail.operators.joins import broadcast_if_small
+
     files = rows.select(schema.SOURCE_FILE).distinct()
     ranked = files.withColumn("__file_rank", F.row_number().over(Window.orderBy(schema.SOURCE_FILE)).cast("bigint"))
-    coded = rows.join(ranked, schema.SOURCE_FILE, "inner")
+    coded = rows.join(broadcast_if_small(ranked), schema.SOURCE_FILE, "inner")
     return coded.withColumn("__order", F.shiftleft(F.col("__file_rank"), 32) + F.col(schema.LINE_NUMBER)).drop(
         "__file_rank"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caretrail import schema
 from caretrail.operators.cleanse import clean_discharges
 from caretrail.operators.enrich import enrich_facilities, facility_latest
+from caretrail.operators.joins import broadcast_if_small
 from caretrail.operators.quality import check_duplicates, check_negative_rate, check_null_rate
 
 SILVER_TABLE = "silver_encounters"
@@ -91,12 +92,14 @@ def dedup_records(cleaned: DataFrame, key: list[str] | None = None) -> DataFrame
     The first occurrence is reduced as one number, ``file rank * 2^32 +
     line``, so the aggregate keeps fixed-width buffers and runs as a hash
     aggregate with map-side combining (a string or struct minimum would
-    force a sort of every row).  File path and landing time are joined back
-    from the file table (one row per file); its size is only known once it
-    is built, so adaptive execution measures it and broadcasts it when small.
+    force a sort of every row).  File path and landing time come from the
+    file table (one row per file), broadcast once a count proves it small;
+    that count reads only the file column.  Left to run-time sizing, the
+    records would be shuffled for a sort-merge join before the broadcast
+    was chosen.
     """
     key = key or schema.BUSINESS_KEY
-    files = file_ordinals(cleaned)
+    files = broadcast_if_small(file_ordinals(cleaned))
     coded = cleaned.select(*key, schema.SOURCE_FILE, schema.LINE_NUMBER).join(
         files.select(schema.SOURCE_FILE, "__file_ord"), schema.SOURCE_FILE, "inner"
     )

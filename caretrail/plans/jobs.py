@@ -327,7 +327,11 @@ def run_refresh_gold(
     gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
     groups = cohorts.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
     old = wh.read(spark, GOLD_TABLE)
-    parts = fresh.select(*schema.GOLD_PARTITIONS).distinct()
+    # The partitions the rebuilt rows fall in, read from the history itself.
+    parts = history.select(
+        F.col("Discharge_Year").try_cast("int").alias(schema.GOLD_PARTITIONS[0]),
+        F.col("Age_Group").alias(schema.GOLD_PARTITIONS[1]),
+    ).distinct()
     in_parts = semi_join_keys(old, parts, schema.GOLD_PARTITIONS)
     content = cut_lineage(replace_groups(in_parts, fresh, groups, GOLD_COHORT_COLUMNS))
     replace_partitions(content, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)

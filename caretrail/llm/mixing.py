@@ -30,6 +30,11 @@ SHARE = 1.5
 MAX_EPOCHS = 2
 
 
+def _source_key() -> Column:
+    """The source as a key that is never NULL."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+
+
 def word_count(text: str | Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for NULL."""
     bare = F.btrim(text, F.lit(" \t\n\v\f\r"))
@@ -60,7 +65,7 @@ def source_targets(
         sizes.withColumns({"_weight": weight, "_most": most, "_name": F.row_number().over(by_name)})
         .withColumn("_level", (budget - before("_most")) / (F.sum("_weight").over(everything) - before("_weight")))
         .withColumn("_level", F.when(F.col("_level") * F.col("_weight") <= F.col("_most"), F.col("_level")))
-        .withColumn("_level", F.min("_level").over(everything))
+        .withColumn("_level", F.max("_level").over(everything))  # the first is the highest
     )
     target = F.least("_most", F.coalesce(F.col("_level") * F.col("_weight"), F.col("_most")))
     return levelled.select("source", "source_size", target.alias("target"))
@@ -86,9 +91,9 @@ def mix(
     measured = Workspace(spark, "mix").store(measured.withColumn("_key", hash_key("doc_id", seed=seed)), "sizes")
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_n"))
     targets = source_targets(sizes.drop("_n"), weights, share, max_epochs)
-    named = measured.withColumn("_source", F.to_json(F.struct("source")))
+    named = measured.withColumn("_source", _source_key())
     placed = running_sum(named, "_source", "_key", ["doc_id", "size"], "size", "_before")
-    targets = targets.select(F.to_json(F.struct("source")).alias("_source"), "source_size", "target")
+    targets = targets.select(_source_key().alias("_source"), "source_size", "target")
     budget, epoch = F.floor("target"), F.greatest("source_size", F.lit(1))
     whole, rest = F.floor(budget / epoch), budget % epoch
     partial = F.greatest(F.least(rest - F.col("_before"), F.col("size")), F.lit(0))

@@ -1,22 +1,13 @@
-"""Connected components, and joins on keys that hold many rows."""
+"""Connected components of links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caretrail.llm.hot_keys import join_hot
 from caretrail.llm.workspace import Workspace
 
-SALTS = 16
-
-
-def join_hot(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Join ``rows`` with a table of one row per ``key``; the rows of a frequent key go to several tasks."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
-    copies = per_key.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
 def components(links: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
 

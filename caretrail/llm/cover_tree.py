@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm.components import components, join_hot
+from caretrail.llm.components import components
+from caretrail.llm.hot_keys import join_hot
 from caretrail.llm.prefix_sums import hash_key, running_sum
 from caretrail.llm.workspace import Workspace
 from caretrail.sources.tables import read_table

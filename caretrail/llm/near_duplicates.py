@@ -7,9 +7,9 @@ after few ranks.  Texts whose signatures agree on a band of places share a
 bucket.
 
 Buckets only suggest pairs.  Equal sets are one node from the start.  In each
-of a few rounds a text is compared, on the full sets, with one text of another
-group from its buckets; a large group of copies so grows together by about one
-comparison a text.  Then whatever a bucket holds besides its largest group is
+of a few rounds a text is compared, on the full sets, with a few texts of other
+groups from its buckets; a large group of copies so grows together by a few
+comparisons a text.  Then whatever a bucket holds besides its largest group is
 compared with all the rest of the bucket, so that no suggested link is lost.
 
 Texts without words (NULL, empty, white space) link with nothing.  Fewer words
@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caretrail.llm.components import components, join_hot
+from caretrail.llm.components import components
+from caretrail.llm.hot_keys import join_hot
 from caretrail.llm.words import MIX, WordHashes, scramble, shingles, utf8
 from caretrail.llm.workspace import Workspace
 from caretrail.sources.tables import read_table
@@ -39,7 +40,8 @@ SIMILAR = 80
 BANDS, ROWS = 31, 5
 # Places of a signature: a prime, so that every step visits all of them.
 PLACES = 157
-ROUNDS = 3
+# Texts of other groups that a text is compared with in each round.
+ROUNDS = (1, 8, 8)
 _TOGETHER = 200_000  # shingles ranked at once
 
 
@@ -163,13 +165,17 @@ class _Grouping:
         self.links = found if self.links is None else self.links.unionByName(found)
         self.groups = components(self.links, self.workspace, f"groups-{self.turn}")
 
-    def likely_pairs(self, mask: int) -> DataFrame:
-        """For each node the text of another group that leads most of its buckets; ``mask`` shuffles who leads."""
+    def likely_pairs(self, mask: int, most: int) -> DataFrame:
+        """For each node the ``most`` texts of other groups that lead most of its buckets.
+
+        ``mask`` shuffles who leads.  A node has one leader a band, so the lists are short.
+        """
         leads = self.members.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(F.lit(mask))).alias("_lead"))
         led = join_hot(self.members, leads, "key").select(F.col("node").alias("a"), F.col("_lead").bitwiseXOR(F.lit(mask)).alias("b"))
         counted = led.filter("a != b").groupBy("a", "b").count()
         apart = self.grouped(self.grouped(counted, "a", "_ga"), "b", "_gb").filter("_ga != _gb")
-        return apart.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        ranked = apart.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("_led"))
+        return ranked.select("a", F.explode(F.slice("_led", 1, most)).alias("_l")).select("a", "_l.b")
 
     def remaining_pairs(self) -> DataFrame:
         """What each bucket holds outside its largest group, with all of the bucket in other groups."""
@@ -208,8 +214,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMI
     sets = workspace.store(sets.filter("_wanted = s.node").select("s.*").dropDuplicates(["node"]), "sets")
 
     grouping = _Grouping(members, sets, similar, workspace)
-    for turn in range(ROUNDS):
-        grouping.confirm(grouping.likely_pairs(int(MIX[turn % 2]) >> (turn + 2)))
+    for turn, most in enumerate(ROUNDS):
+        grouping.confirm(grouping.likely_pairs(int(MIX[turn % 2]) >> (turn + 2), most))
     grouping.confirm(grouping.remaining_pairs())
 
     placed = grouping.grouped(sketched.drop("bands"), "node", "group")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caretrail.llm.hot_keys import join_hot
+
 _KEY_BITS = 31
 
 
@@ -27,7 +29,7 @@ def running_sum(df: DataFrame, group: str, key: str, ties: list[str], value: str
     """
     value = F.col(value) if isinstance(value, str) else value
     rows = df.groupBy(group).agg(F.ceil(F.sqrt(F.count(F.lit(1)))).alias("_ranges"))
-    ranged = df.join(rows, group).withColumn(
+    ranged = join_hot(df, rows, group).withColumn(
         "_range", F.shiftright(F.col(key) * F.col("_ranges"), _KEY_BITS)
     )
     totals = ranged.groupBy(group, "_range").agg(F.sum(value).alias("_total"))

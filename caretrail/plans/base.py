@@ -46,7 +46,7 @@ def _input_signature(spark: SparkSession, data_dir: str, tables: list[str]) -> t
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        path = jvm.org.apache.hadoop.fs.Path(table_path(spark, data_dir, t))
         fs = path.getFileSystem(conf)
         summary = fs.getContentSummary(path)
         out.append((t, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))

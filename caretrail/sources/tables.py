@@ -9,40 +9,31 @@ line, fields named in snake case) or from a bronze table loaded from CSV.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail import schema
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    return candidate if os.path.exists(candidate) else os.path.join(root, name)
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    return candidate if table_exists(spark, candidate) else candidate.removesuffix(".parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the stored table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read the stored table ``name`` under ``root``, a folder on any file system that Spark reads."""
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+    """Whether there is a table at ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
 
 
-def scan_table(spark: SparkSession, path: str, optional: bool = False) -> DataFrame | None:
-    """Read a stored table; with ``optional`` a missing table gives None (a first run)."""
-    if optional and not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def records_from_landing_rows(rows: DataFrame, headers: list[str] | None = None) -> DataFrame:
     """Parsed landing rows (snake-case field names) to records under cleaned names.
 

@@ -43,6 +43,7 @@ PLACES = 157
 # Texts of other groups that a text is compared with in each round.
 ROUNDS = (1, 8, 8)
 _TOGETHER = 200_000  # shingles ranked at once
+_PART = 1024  # texts of one part of a bucket
 
 
 def signatures(sets: list[np.ndarray], places: int = PLACES) -> np.ndarray:
@@ -137,6 +138,31 @@ def _shared(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         )
 
 
+def _links_between(similar: int):
+    """Links from the few texts of a task to texts of other groups, one for each group."""
+
+    def links(table: pa.Table) -> pa.Table:
+        few, nodes, groups = (np.asarray(table[c]) for c in ("few", "node", "group"))
+        sets = [np.frombuffer(s, np.uint64) for s in table["set"].to_pylist()]
+        others = np.flatnonzero(~few)
+        size = np.array([len(sets[k]) for k in others])
+        element = np.concatenate([sets[k] for k in others])
+        order = np.argsort(element, kind="stable")
+        element, holder = element[order], np.repeat(np.arange(len(others)), size)[order]
+        a, b = [], []
+        for k in np.flatnonzero(few):
+            first, last = np.searchsorted(element, sets[k]), np.searchsorted(element, sets[k], side="right")
+            hits = np.concatenate([holder[i:j] for i, j in zip(first.tolist(), last.tolist())])
+            shared = np.bincount(hits, minlength=len(others))
+            linked = others[(100 * shared >= similar * (size + len(sets[k]) - shared)) & (groups[others] != groups[k])]
+            linked = linked[np.unique(groups[linked], return_index=True)[1]]
+            a += [nodes[k]] * len(linked)
+            b += nodes[linked].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return links
+
+
 class _Grouping:
     """Groups of nodes that grow by confirmed links."""
 
@@ -161,6 +187,9 @@ class _Grouping:
         size = (F.length("set_a") + F.length("set_b")) / 8
         compared = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", size.alias("size"), shared.alias("shared"))
         found = compared.filter(100 * F.col("shared") >= self.similar * (F.col("size") - F.col("shared"))).select("a", "b")
+        self._add(found)
+
+    def _add(self, found: DataFrame) -> None:
         found = self.workspace.store(found, f"links-{self.turn}")
         self.links = found if self.links is None else self.links.unionByName(found)
         self.groups = components(self.links, self.workspace, f"groups-{self.turn}")
@@ -177,16 +206,29 @@ class _Grouping:
         ranked = apart.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("_led"))
         return ranked.select("a", F.explode(F.slice("_led", 1, most)).alias("_l")).select("a", "_l.b")
 
-    def remaining_pairs(self) -> DataFrame:
-        """What each bucket holds outside its largest group, with all of the bucket in other groups."""
-        rows = self.grouped(self.members, "node", "group")
+    def compare_rest(self) -> None:
+        """Compare what each bucket holds outside its largest group with all that it holds.
+
+        A task gets two parts of a bucket, each of about ``_PART`` texts, and
+        returns links between groups; the pairs themselves are never rows.
+        """
+        self.turn += 1
+        rows = self.grouped(self.members, "node", "group").select("key", "node", "group")
         counted = rows.groupBy("key", "group").count()
-        main = counted.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"))
-        mixed = self.workspace.store(join_hot(rows, main.filter("n > 1").drop("n"), "key"), "mixed")
-        few = mixed.filter("group != main").select("key", F.col("node").alias("a"), F.col("group").alias("ga"), F.col("n_shingles").alias("na"))
-        near = 100 * F.least("na", "n_shingles") >= self.similar * F.greatest("na", "n_shingles")
-        once = (F.col("group") == F.col("main")) | (F.col("a") < F.col("node"))
-        return few.join(mixed, "key").filter((F.col("ga") != F.col("group")) & near & once).select("a", F.col("node").alias("b")).distinct()
+        mixed = counted.groupBy("key").agg(
+            F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("n"),
+            F.sum("count").alias("all"), F.max("count").alias("most"),
+        ).filter("n > 1")
+        parts = lambda n: F.ceil(n / F.lit(_PART)).cast("int")
+        mixed = mixed.select("key", "main", parts(F.col("all")).alias("parts"), parts(F.col("all") - F.col("most")).alias("few_parts"))
+        mixed = self.workspace.store(join_hot(rows, mixed, "key"), "mixed")
+        own = lambda n: F.pmod(F.hash("node"), F.col(n))
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        everything = mixed.withColumn("part", own("parts")).withColumn("few_part", each("few_parts")).withColumn("few", F.lit(False))
+        few = mixed.filter("group != main").withColumn("few_part", own("few_parts")).withColumn("part", each("parts")).withColumn("few", F.lit(True))
+        columns = ["key", "part", "few_part", "few", "node", "group"]
+        tasks = everything.select(columns).unionByName(few.select(columns)).join(self.sets, "node")
+        self._add(tasks.groupBy("key", "part", "few_part").applyInArrow(_links_between(self.similar), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMILAR, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -216,7 +258,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMI
     grouping = _Grouping(members, sets, similar, workspace)
     for turn, most in enumerate(ROUNDS):
         grouping.confirm(grouping.likely_pairs(int(MIX[turn % 2]) >> (turn + 2), most))
-    grouping.confirm(grouping.remaining_pairs())
+    grouping.compare_rest()
 
     placed = grouping.grouped(sketched.drop("bands"), "node", "group")
     smallest = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("_smallest"))

@@ -14,6 +14,8 @@ is an error; an empty table to score gives no rows.
 
 from __future__ import annotations
 
+import operator
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,14 +47,12 @@ class _Features(dict):
     def __init__(self):
         self._hashes = WordHashes()
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def __missing__(self, word: bytes) -> bytes:
         shape = word.translate(_CLASSES)
         short = bytes(b for i, b in enumerate(shape[:64]) if i == 0 or b != shape[i - 1])
         bare = word.strip(_PUNCTUATION).decode(errors="replace").lower()
-        value = self[word] = (
-            *(self._hashes[part.encode()] % (_BUCKETS - _SHAPES) for part in (bare, *(bare[:n] + "~" for n in _STEMS))),
-            _BUCKETS - _SHAPES + self._hashes[short] % (_SHAPES - 1),
-        )
+        parts = [self._hashes[part.encode()] % (_BUCKETS - _SHAPES) for part in (bare, *(bare[:n] + "~" for n in _STEMS))]
+        value = self[word] = np.array([*parts, _BUCKETS - _SHAPES + self._hashes[short] % (_SHAPES - 1)], "<i4").tobytes()
         return value
 
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -63,16 +63,18 @@ class _Features(dict):
         words = text.split()
         if not words:
             return np.empty(0, np.int64), np.empty(0)
-        if len(self) > 1_000_000:
+        if len(self) > 500_000:
             self.clear()
             self._hashes.clear()
-        buckets = np.fromiter((b for w in words for b in self[w]), np.int64, (2 + len(_STEMS)) * len(words)).reshape(len(words), -1)
-        shapes, count = np.unique(buckets[:, -1], return_counts=True)
+        count = Counter(words)
+        buckets = np.frombuffer(b"".join(map(self.__getitem__, count)), "<i4").reshape(len(count), -1)
+        shapes, place = np.unique(buckets[:, -1], return_inverse=True)
+        share = np.bincount(place, np.fromiter(count.values(), float, len(count)))
         present = np.unique(buckets[:, :-1])
-        repeats = np.count_nonzero((buckets[1:] == buckets[:-1]).all(axis=1))
+        repeats = sum(map(operator.eq, words[1:], words))
         return (
             np.concatenate([present, shapes, [_BUCKETS - 1]]),
-            np.concatenate([np.ones(len(present)), 10.0 * count / len(words), [10.0 * repeats / len(words)]]),
+            np.concatenate([np.ones(len(present)), share * 10.0 / len(words), [10.0 * repeats / len(words)]]),
         )
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from caretrail.llm.hot_keys import join_hot
 from caretrail.llm.workspace import Workspace
 
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node that hangs on nothing itself."""
+    up = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), "b"))).alias("e")).select("e.*")
+    return up.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")).filter("low != high").count() == 0
+
+
 def components(links: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (``a``, ``b``).
 
@@ -23,9 +30,8 @@ def components(links: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     edges = workspace.store(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct(), f"{name}-0"
     )
-    before = None
     turn = 0
-    while True:
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = hang(both).filter("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
         large = workspace.store(large, f"{name}-{turn}-large")
@@ -37,9 +43,5 @@ def components(links: DataFrame, workspace: Workspace, name: str) -> DataFrame:
         turn += 1
         edges = workspace.store(small, f"{name}-{turn}")
         workspace.discard(f"{name}-{turn - 1}-large")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

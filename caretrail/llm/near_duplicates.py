@@ -41,7 +41,7 @@ BANDS, ROWS = 31, 5
 # Places of a signature: a prime, so that every step visits all of them.
 PLACES = 157
 # Texts of other groups that a text is compared with in each round.
-ROUNDS = (1, 8, 8)
+ROUNDS = (1, 8)
 _TOGETHER = 200_000  # shingles ranked at once
 _PART = 1024  # texts of one part of a bucket
 
@@ -168,7 +168,6 @@ class _Grouping:
 
     def __init__(self, members: DataFrame, sets: DataFrame, similar: int, workspace: Workspace):
         self.members, self.sets, self.similar, self.workspace = members, sets, similar, workspace
-        self.links: DataFrame | None = None
         self.groups: DataFrame | None = None
         self.turn = 0
 
@@ -191,8 +190,9 @@ class _Grouping:
 
     def _add(self, found: DataFrame) -> None:
         found = self.workspace.store(found, f"links-{self.turn}")
-        self.links = found if self.links is None else self.links.unionByName(found)
-        self.groups = components(self.links, self.workspace, f"groups-{self.turn}")
+        if self.groups is not None:
+            found = found.unionByName(self.groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        self.groups = components(found, self.workspace, f"groups-{self.turn}")
 
     def likely_pairs(self, mask: int, most: int) -> DataFrame:
         """For each node the ``most`` texts of other groups that lead most of its buckets.
@@ -252,8 +252,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similar: int = SIMI
     # The full set of every node in such a bucket, from one of its texts.
     first = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members.select("node").distinct(), "node")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    sets = texts.join(first, "doc_id").select(F.col("node").alias("_wanted"), _full_sets(shingle)("text").alias("s"))
-    sets = workspace.store(sets.filter("_wanted = s.node").select("s.*").dropDuplicates(["node"]), "sets")
+    # No filter on the result: Spark would push it below the join and build the sets of all texts for it.
+    sets = texts.join(first.select("doc_id").distinct(), "doc_id").select(_full_sets(shingle)("text").alias("s"))
+    sets = workspace.store(sets.select("s.*").dropDuplicates(["node"]), "sets")
 
     grouping = _Grouping(members, sets, similar, workspace)
     for turn, most in enumerate(ROUNDS):

@@ -155,7 +155,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text", id
             )
 
     lists = once.groupBy("_row", "_text").agg(F.collect_list("code").alias("_alone"))
-    stripped = F.arrow_udf(strip, "kept_text string, n_words long, n_removed long")(F.col(text).cast("string"), F.col("_alone"))
+    # Not deterministic to Spark: it would otherwise strip each text again for a filter on the counts.
+    strip_once = F.arrow_udf(strip, "kept_text string, n_words long, n_removed long").asNondeterministic()
+    stripped = strip_once(F.col(text).cast("string"), F.col("_alone"))
     result = keyed.join(lists, ["_row", "_text"], "left").withColumn("_stripped", stripped)
     names = ("kept_text", "n_words", "n_removed")
     return result.withColumns({n: F.col(f"_stripped.{n}") for n in names}).drop("_row", "_text", "_alone", "_stripped")

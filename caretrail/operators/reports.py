@@ -67,8 +67,9 @@ def rows() -> Column:
 
 def wmean(c: str, places: int | None = 2) -> Column:
     """Mean over rows of a cohort value, rounded half-up (or unrounded with ``places=None``)."""
-    ratio = F.try_divide(wsum(c), F.sum(WEIGHT).cast("decimal(38,0)"))
-    return (F.round(ratio, places) if places is not None else ratio).cast("double")
+    if places is None:  # a decimal quotient would end after six places
+        return F.try_divide(wsum(c).cast("double"), F.sum(WEIGHT).cast("double"))
+    return F.round(F.try_divide(wsum(c), F.sum(WEIGHT).cast("decimal(38,0)")), places).cast("double")
 
 
 def share(part: Column, whole: Column, places: int) -> Column:

@@ -45,8 +45,11 @@ from caretrail.sources.tables import scan_since_watermark, table_exists
 
 CONTROL_TABLE = "load_control"
 RUNS_TABLE = "load_runs"
+BRONZE_MARK = "bronze_load_timestamp"
 SILVER_MARK = "silver_load_timestamp"
 GOLD_MARK = "load_timestamp"
+# The control entry that the three summary tables share.
+SUMMARIES = "gold_summaries"
 SUMMARY_TABLES = ["patient_summary", "diagnosis_summary", "facility_summary"]
 
 
@@ -86,6 +89,15 @@ def seed_control(spark: SparkSession, wh: Warehouse, control: DataFrame) -> None
     sink_overwrite(ctl.conform_control(control), wh.path(CONTROL_TABLE))
 
 
+def forget_missing(spark: SparkSession, wh: Warehouse, tables: list[str]) -> None:
+    """Drop the control entries of those ``tables`` that don't exist, so that no mark outlives its table."""
+    missing = [t for t in tables if not wh.exists(spark, t)]
+    control = read_control(spark, wh)
+    if missing and control.filter(F.col("table_name").isin(missing)).count():
+        kept = cut_lineage(control.filter(~F.col("table_name").isin(missing)))
+        sink_overwrite(kept.coalesce(1), wh.path(CONTROL_TABLE))
+
+
 def record_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -140,6 +152,39 @@ def stored_mark(spark: SparkSession, wh: Warehouse, table: str, column: str) ->
     return ctl.watermark_value(read_control(spark, wh), table, column)
 
 
+def read_to(spark: SparkSession, wh: Warehouse, table: str, column: str) -> int | None:
+    """Newest load time (in microseconds) of the layer below that ``table`` has taken up, if recorded."""
+    own = (F.col("table_name") == table) & (F.col("watermark_column") == column)
+    row = read_control(spark, wh).filter(own).select(F.col("metadata")["read_to"].cast("long")).first()
+    return row[0] if row else None
+
+
+def newest_load(df: DataFrame, loaded_at: str) -> int | None:
+    """Newest load time of the rows in microseconds; None for rows that carry none."""
+    return df.agg(F.max(F.unix_micros(loaded_at))).first()[0] if loaded_at in df.columns else None
+
+
+def unread(df: DataFrame, loaded_at: str, read: int | None, mark: dt.datetime | None) -> DataFrame:
+    """Rows loaded after ``read``, whenever their file landed.
+
+    Rows without a load time, or a table that never recorded one, go by the
+    landing time instead.  Either way a literal filter reaches the scan.
+    """
+    if read is None or loaded_at not in df.columns:
+        return scan_since_watermark(df, schema.LANDED_AT, mark)
+    return df.filter(F.col(loaded_at) > F.timestamp_micros(F.lit(read)))
+
+
+def next_stamp(df: DataFrame, loaded_at: str, run_ts: dt.datetime) -> dt.datetime:
+    """``run_ts``, or just after the newest load time of ``df`` if that is not earlier."""
+    last = df.agg(F.max(loaded_at)).first()[0]
+    return run_ts if last is None or last < run_ts else last + dt.timedelta(microseconds=1)
+
+
+def _with_read_to(metadata: dict[str, str], read: int | None) -> dict[str, str]:
+    return metadata if read is None else metadata | {"read_to": str(read)}
+
+
 def _max_landed(df: DataFrame) -> dt.datetime | None:
     return df.agg(F.max(schema.LANDED_AT)).first()[0]
 
@@ -208,7 +253,7 @@ def run_build_silver(
         batch.unpersist()
     n_silver = wh.read(spark, SILVER_TABLE).count()
     record_load(spark, wh, SILVER_TABLE, "silver", SILVER_MARK, mark, run_ts, n_batch, n_silver,
-                {"run_mode": "full", "records_processed": str(n_batch)})
+                _with_read_to({"run_mode": "full", "records_processed": str(n_batch)}, newest_load(records, BRONZE_MARK)))
     return SilverLoad("full", n_batch, n_silver, mark, gates)
 
 
@@ -229,11 +274,13 @@ def run_upsert_silver(
     on_fail: str = "warn",
     merge_key: list[str] | None = None,
 ) -> SilverLoad:
-    """Incremental silver load: records landed after the stored mark, upserted on the business key.
+    """Incremental silver load: records not yet taken up, upserted on the business key.
 
-    The mark is applied as a literal filter, so it reaches the scan.  A
-    matching silver row takes the batch row's values but keeps the file and
-    line where the record was first seen.  With no silver table yet (or no
+    Records with a bronze load time are new when they were loaded after the
+    last silver load, so a file listed late counts however old it is; others
+    are new when they landed after the stored mark.  A matching silver row
+    takes the batch row's values but keeps the file, line and load time of
+    where the record was first seen.  With no silver table yet (or no
     mark) this is a full build; an empty batch changes nothing.
 
     ``merge_key`` swaps the 35-field business key for a coarser one (such as
@@ -244,7 +291,7 @@ def run_upsert_silver(
     mark = stored_mark(spark, wh, SILVER_TABLE, SILVER_MARK)
     if mark is None or not wh.exists(spark, SILVER_TABLE):
         return run_build_silver(spark, wh, records, facility_records, run_ts, on_fail)
-    new = scan_since_watermark(records, schema.LANDED_AT, mark)
+    new = unread(records, BRONZE_MARK, read_to(spark, wh, SILVER_TABLE, SILVER_MARK), mark)
     if not check_min_rows(new):
         n = wh.read(spark, SILVER_TABLE).count()
         return SilverLoad("skipped", 0, n, mark, [])
@@ -253,11 +300,12 @@ def run_upsert_silver(
     deduped = dedup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gates = gate(batch_gates(batch, deduped), on_fail).collect()
-        fresh = stamp_silver(enrich_facilities(deduped, dim), run_ts).select(*SILVER_COLUMNS)
         current = wh.read(spark, SILVER_TABLE).select(*SILVER_COLUMNS)
+        stamp = next_stamp(current, SILVER_MARK, run_ts)
+        fresh = stamp_silver(enrich_facilities(deduped, dim), stamp).select(*SILVER_COLUMNS)
         key = merge_key or schema.BUSINESS_KEY
         if key == schema.BUSINESS_KEY:
-            lineage = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT]
+            lineage = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT, SILVER_MARK]
         else:
             fresh = first_per_key(fresh, key)
             lineage = []
@@ -271,7 +319,7 @@ def run_upsert_silver(
         batch.unpersist()
     n_silver = wh.read(spark, SILVER_TABLE).count()
     record_load(spark, wh, SILVER_TABLE, "silver", SILVER_MARK, new_mark, run_ts, n_batch, n_silver,
-                {"run_mode": "incremental", "records_processed": str(n_batch)})
+                _with_read_to({"run_mode": "incremental", "records_processed": str(n_batch)}, newest_load(records, BRONZE_MARK)))
     return SilverLoad("incremental", n_batch, n_silver, new_mark, gates)
 
 
@@ -295,7 +343,8 @@ def run_build_gold(
     sink_partitioned(gold, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
     mark = _max_landed(silver)
     n = wh.read(spark, GOLD_TABLE).count()
-    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, mark, run_ts, n, n, {"run_mode": "full"})
+    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, mark, run_ts, n, n,
+                _with_read_to({"run_mode": "full"}, newest_load(silver, SILVER_MARK)))
     return GoldLoad("full", -1, n, mark)
 
 
@@ -305,7 +354,7 @@ GOLD_COHORT_COLUMNS = ["current_encounter_facility_id", "patient_age_group", "pa
 def run_refresh_gold(
     spark: SparkSession, wh: Warehouse, run_ts: dt.datetime, keys: list[str] | None = None
 ) -> GoldLoad:
-    """Recompute only the cohorts that silver rows landed after the gold mark belong to.
+    """Recompute only the cohorts of silver rows that gold has not taken up.
 
     Deletion and recomputation use the same cohort key (NULL-safe).  Only
     the year/age partitions that the recomputed rows fall in are rewritten;
@@ -317,7 +366,7 @@ def run_refresh_gold(
     if mark is None or not wh.exists(spark, GOLD_TABLE):
         return run_build_gold(spark, wh, run_ts, keys)
     silver = wh.read(spark, SILVER_TABLE)
-    changed = scan_since_watermark(silver, schema.LANDED_AT, mark)
+    changed = unread(silver, SILVER_MARK, read_to(spark, wh, GOLD_TABLE, GOLD_MARK), mark)
     if not check_min_rows(changed):
         return GoldLoad("skipped", 0, 0, mark)
     cohorts = cut_lineage(affected_keys(changed, keys))
@@ -341,15 +390,19 @@ def run_refresh_gold(
     n_cohorts = cohorts.count()
     n_written = content.count()
     record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, n_written, n,
-                {"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)})
+                _with_read_to({"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)}, newest_load(silver, SILVER_MARK)))
     return GoldLoad("incremental", n_cohorts, n_written, new_mark)
 
 
 # Summaries ---------------------------------------------------------------------------
 
 
-def run_summaries(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
-    """Replace the three summary tables from the gold table."""
+def run_summaries(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime) -> dict[str, int]:
+    """Replace the three summary tables from the gold table, unless they already show its last load."""
+    source = read_to(spark, wh, GOLD_TABLE, GOLD_MARK)
+    shown = read_to(spark, wh, SUMMARIES, GOLD_MARK)
+    if source is not None and shown == source and all(wh.exists(spark, t) for t in SUMMARY_TABLES):
+        return {}
     gold = wh.read(spark, GOLD_TABLE)
     tables = {
         "patient_summary": gold.groupBy("patient_age_group", "patient_gender").agg(
@@ -364,6 +417,8 @@ def run_summaries(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
     for name, df in tables.items():
         sink_overwrite(df.coalesce(1), wh.path(name))
         counts[name] = wh.read(spark, name).count()
+    record_load(spark, wh, SUMMARIES, "gold", GOLD_MARK, None, run_ts, None, None,
+                _with_read_to({"run_mode": "overwrite"}, source))
     return counts
 
 

@@ -153,15 +153,15 @@ def gold_key_metrics_of(silver: DataFrame) -> DataFrame:
     grouped = by_cohort(
         silver, {"__id": surrogate_key(schema.PATIENT_FIELDS)}, {"__score": F.sum(_score())}
     )
-    n = rows().cast("decimal(38,0)")
+    n = rows().cast("double")
     return grouped.agg(
         F.count_distinct("__id").alias("unique_patients"),
         F.count_distinct("Facility_Id").alias("unique_facilities"),
         wmean("lifetime_total_charges", None).alias("avg_lifetime_charges"),
         wmean("lifetime_total_costs", None).alias("avg_lifetime_costs"),
-        F.try_divide(wsum("encounters", "decimal(38,0)"), n).cast("double").alias("avg_lifetime_encounters"),
+        F.try_divide(wsum("encounters", "decimal(38,0)").cast("double"), n).alias("avg_lifetime_encounters"),
         wmean("home_rate", None).alias("avg_home_rate"),
-        F.try_divide(F.sum("__score").cast("decimal(38,0)"), n).cast("double").alias("avg_quality_score"),
+        F.try_divide(F.sum("__score").cast("double"), n).alias("avg_quality_score"),
     )
 
 

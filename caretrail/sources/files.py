@@ -152,15 +152,6 @@ def stamp_bronze(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
-def new_files(files: DataFrame, loaded_files: DataFrame | None, mark: dt.datetime | None) -> DataFrame:
-    """Listed files not yet loaded: landed after ``mark`` and absent from ``loaded_files``.
-
-    The anti-join on file path makes a rerun (or a restart after a write
-    whose mark was not yet recorded) append nothing twice.
-    """
-    pending = files if mark is None else files.filter(F.col("landed_at") > F.lit(mark))
-    if loaded_files is not None:
-        pending = pending.join(
-            loaded_files.select(schema.SOURCE_FILE).distinct(), on=schema.SOURCE_FILE, how="left_anti"
-        )
-    return pending
+def new_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Listed files of which ``loaded`` has no row, whenever they landed."""
+    return files.join(loaded.select(schema.SOURCE_FILE).distinct(), on=schema.SOURCE_FILE, how="left_anti")

@@ -9,14 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from caretrail.session import DEFAULT_CONF
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR``."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from data_folders import data_root
 
 
 @pytest.fixture(scope="session")

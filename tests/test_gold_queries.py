@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schema
 from caretrail.plans import gold_views, reports
-from conftest import data_root
+from data_folders import data_root
 
 
 def _data():

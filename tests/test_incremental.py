@@ -60,7 +60,7 @@ def test_empty_first_batch_fails(spark):
 
 
 def _dir():
-    from conftest import data_root
+    from data_folders import data_root
     import os
 
     return os.path.join(data_root(), "sf0.001")

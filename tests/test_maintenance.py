@@ -14,7 +14,7 @@ from caretrail.plans import base
 from caretrail.plans.reports import approx_unique_patients_of
 from caretrail.sources.maintenance import compact_table, file_listing, table_statistics
 from caretrail.sources.sinks import read_evolved, sink_append_evolve
-from conftest import data_root
+from data_folders import data_root
 
 
 def _data():

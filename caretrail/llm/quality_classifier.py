@@ -1,7 +1,7 @@
 """A quality classifier for graded ratings: ordinal regression on hashed text.
 
-One set of weights over hashed words and word shapes gives a text a score, and
-ordered thresholds on the score separate the grades (a cumulative-link model).
+One set of weights over the shares of words, stems and word shapes in a text
+gives it a score, whatever its length, and ordered thresholds on the score separate the grades (a cumulative-link model).
 The fitted model gives the expected grade, for ranking, and the probability of
 the top grade, for selection.
 
@@ -30,10 +30,10 @@ from caretrail.sources.tables import read_table
 
 # Most rated texts that the model is fitted on.
 MAX_RATED = 8192
-_BUCKETS = 1 << 18
-_SHAPES = 1 << 10  # the last buckets hold word shapes and repetition
 _STEMS = (4, 5)  # lengths of stems
-_CLEAR = 4.0
+# Words without any evidence that every text counts as having besides its own, so that one word does not decide on a short text.
+_NEUTRAL_WORDS = 50
+_REPEATED = b"# repeated"
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _CLASSES = bytes.maketrans(
     bytes(range(256)),
@@ -42,46 +42,74 @@ _CLASSES = bytes.maketrans(
 
 
 class _Features(dict):
-    """Buckets of a word: the bare lower-case word, its first letters (a stem, whatever the ending), its shape (``Word,`` is ``Aa,``)."""
+    """Hashes of a word's features: the bare lower-case word, its first letters (a stem, whatever the ending), its shape (``Word,`` is ``Aa,``)."""
 
     def __init__(self):
-        self._hashes = WordHashes()
+        self.hashes = WordHashes()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def find(self, word: bytes) -> list[int]:
         shape = word.translate(_CLASSES)
         short = bytes(b for i, b in enumerate(shape[:64]) if i == 0 or b != shape[i - 1])
         bare = word.strip(_PUNCTUATION).decode(errors="replace").lower()
-        parts = [self._hashes[part.encode()] % (_BUCKETS - _SHAPES) for part in (bare, *(bare[:n] + "~" for n in _STEMS))]
-        value = self[word] = np.array([*parts, _BUCKETS - _SHAPES + self._hashes[short] % (_SHAPES - 1)], "<i4").tobytes()
+        return [self.hashes[part] for part in (bare.encode(), *((bare[:n] + "~").encode() for n in _STEMS), b"#" + short)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        value = self[word] = np.array(self.find(word), "<u8").tobytes()
         return value
 
+    def trim(self) -> None:
+        """Start afresh when many words are remembered."""
+        if len(self) > 500_000:
+            self.clear()
+            self.hashes.clear()
+
     def of(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Buckets of a text and their values: 1 for a word that occurs, ten times the share of the words for a shape.
+        """Features of a text and how often each occurs in a hundred words.
 
-        The last bucket is for words that repeat the one before.
+        One more feature is for words that repeat the one before.
         """
         words = text.split()
         if not words:
-            return np.empty(0, np.int64), np.empty(0)
-        if len(self) > 500_000:
-            self.clear()
-            self._hashes.clear()
+            return np.empty(0, np.uint64), np.empty(0)
+        self.trim()
         count = Counter(words)
-        buckets = np.frombuffer(b"".join(map(self.__getitem__, count)), "<i4").reshape(len(count), -1)
-        shapes, place = np.unique(buckets[:, -1], return_inverse=True)
-        share = np.bincount(place, np.fromiter(count.values(), float, len(count)))
-        present = np.unique(buckets[:, :-1])
-        repeats = sum(map(operator.eq, words[1:], words))
-        return (
-            np.concatenate([present, shapes, [_BUCKETS - 1]]),
-            np.concatenate([np.ones(len(present)), share * 10.0 / len(words), [10.0 * repeats / len(words)]]),
-        )
+        found = np.frombuffer(b"".join(map(self.__getitem__, count)), "<u8")
+        features, place = np.unique(found, return_inverse=True)
+        times = np.bincount(place, np.repeat(np.fromiter(count.values(), float, len(count)), len(found) // len(count)))
+        return np.append(features, np.uint64(self.hashes[_REPEATED])), np.append(times, _repeats(words)) * _per_hundred(words)
+
+
+def _repeats(words: list[bytes]) -> int:
+    return sum(map(operator.eq, words[1:], words))
+
+
+def _per_hundred(words: list[bytes]) -> float:
+    return 100 / (len(words) + _NEUTRAL_WORDS)
+
+
+class _WordWeights(_Features):
+    """Sum of the weights of a word's features."""
+
+    def __init__(self, model: OrdinalModel):
+        super().__init__()
+        self._weights = dict(zip(model.features.tolist(), model.weights.tolist()))
+
+    def __missing__(self, word: bytes) -> float:
+        value = self[word] = sum(self._weights.get(f, 0.0) for f in self.find(word))
+        return value
+
+    def score(self, text: bytes) -> float:
+        words = text.split()
+        self.trim()
+        repeated = self._weights.get(self.hashes[_REPEATED], 0.0) * _repeats(words)
+        return (sum(map(self.__getitem__, words)) + repeated) * _per_hundred(words)
 
 
 @dataclass
 class OrdinalModel:
-    """Weights of the buckets and the thresholds between grades."""
+    """Features by their whole hashes, so that no other word can meet them, their weights, and the thresholds between grades."""
 
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -90,28 +118,37 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(score[:, None] - self.thresholds, -50, 50)))
 
 
-def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 1500, ridge: float = 0.05) -> OrdinalModel:
+def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 300, ridge: float = 1.0) -> OrdinalModel:
     """Maximum likelihood with a ridge penalty, by gradient steps over all rows.
 
-    Only buckets whose texts are graded clearly below the mean carry weight (by
-    ``_CLEAR`` standard errors, and in at least three texts).  Rare words could
-    otherwise explain every rating that the model is fitted on, and the many
-    harmless words of a long text would outweigh what is wrong with it.
+    Features only count against a text: the many harmless words of a long text
+    could otherwise outweigh what is wrong with it.  Each is scaled by how many
+    standard errors its texts are graded below the mean, so that the penalty
+    shrinks weak features most and none is cut off for having few ratings.
+    Features of fewer than three texts are left out.
     """
     levels = np.unique(grades)
     if len(levels) < 2:
         raise ValueError("ratings of at least two grades are needed")
-    bucket = np.concatenate([b for b, _ in rows])
-    value = np.concatenate([v for _, v in rows])
-    row = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-    seen, square = (np.bincount(bucket, v, minlength=_BUCKETS) for v in (value, value**2))
-    apart = np.bincount(bucket, value * (grades - grades.mean())[row], minlength=_BUCKETS)
-    clear = -apart >= _CLEAR * grades.std() * np.sqrt(square)
-    known = np.flatnonzero(clear & (np.bincount(bucket, minlength=_BUCKETS) >= 3) & (seen > 0))
-    place = np.full(_BUCKETS, -1)
-    place[known] = np.arange(len(known))
-    keep = place[bucket] >= 0
-    column, value, row = place[bucket[keep]], value[keep], row[keep]
+    feature = np.concatenate([f for f, _ in rows])
+    value = np.concatenate([v for _, v in rows]).astype(float)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f, _ in rows])
+    known, texts = np.unique(feature, return_counts=True)
+    known = known[texts >= 3]
+
+    def only_known() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if not len(known):
+            return np.empty(0, int), np.empty(0), np.empty(0, int)
+        column = np.minimum(np.searchsorted(known, feature), len(known) - 1)
+        keep = known[column] == feature
+        return column[keep], value[keep], row[keep]
+
+    column, value_known, row_known = only_known()
+    apart = np.bincount(column, value_known * ((grades.mean() - grades) / grades.std())[row_known], minlength=len(known))
+    errors = apart / np.sqrt(np.bincount(column, value_known**2, minlength=len(known)))
+    known, errors = known[errors > 0], errors[errors > 0]
+    column, value, row = only_known()
+    value = value * errors[column]
     above = grades[:, None] >= np.arange(levels.min() + 1, levels.max() + 1)
     share = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3)
     parameters = np.concatenate([np.zeros(len(known)), -np.log(share / (1 - share))])
@@ -134,9 +171,9 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         parameters = parameters - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(_BUCKETS, np.float32)
-    weights[known] = parameters[:len(known)]
-    return OrdinalModel(weights, np.sort(parameters[len(known):]))
+        parameters[:len(known)] = np.minimum(parameters[:len(known)], 0)
+    weights = parameters[:len(known)] * errors
+    return OrdinalModel(known[weights < 0], weights[weights < 0], np.sort(parameters[len(known):]))
 
 
 def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -144,8 +181,8 @@ def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         rows = [features.of(t) for t in utf8(batch)]
         yield pa.StructArray.from_arrays(
-            [pa.array([x.astype(kind).tobytes() for x in column], pa.binary()) for kind, column in (("<i4", [b for b, _ in rows]), ("<f4", [v for _, v in rows]))],
-            names=["buckets", "values"],
+            [pa.array([x.astype(kind).tobytes() for x in column], pa.binary()) for kind, column in (("<u8", [f for f, _ in rows]), ("<f4", [v for _, v in rows]))],
+            names=["features", "values"],
         )
 
 
@@ -153,12 +190,12 @@ def fit(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> Ordi
     """Fit on ``ratings`` (``doc_id``, integer ``grade``) of texts in ``docs``."""
     rated = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().dropDuplicates(["doc_id"])
     drawn = rated.orderBy(hash_key("doc_id"), "doc_id").limit(max_rated)
-    pack = F.arrow_udf(_pack, "buckets binary, values binary")
+    pack = F.arrow_udf(_pack, "features binary, values binary")
     rows = (
         docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # ``max_rated`` short rows
         .select("doc_id", "grade", pack(F.col("text").cast("string")).alias("f")).orderBy("doc_id").collect()
     )
-    features = [(np.frombuffer(r.f.buckets, "<i4").astype(np.int64), np.frombuffer(r.f["values"], "<f4")) for r in rows]
+    features = [(np.frombuffer(r.f.features, "<u8"), np.frombuffer(r.f["values"], "<f4")) for r in rows]
     return fit_ordinal(features, np.array([r.grade for r in rows]))
 
 
@@ -167,10 +204,10 @@ def score(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def grades(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted, features = shared.value, _Features()
+        fitted = shared.value
+        weights = _WordWeights(fitted)
         for batch in texts:
-            found = (features.of(t) for t in utf8(batch))
-            scores = np.array([float(fitted.weights[b] @ v) for b, v in found])
+            scores = np.array([weights.score(t) for t in utf8(batch)], float)
             tails = fitted.tails(scores)
             yield pa.StructArray.from_arrays([pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])], names=["expected_grade", "p_top"])
 

@@ -79,10 +79,27 @@ def test_classifier_on_held_out_labels(spark):
     right = held_out.groupBy("grade").agg(F.avg((F.col("p_top") >= 0.5).cast("int"))).collect()
     kept = dict(map(tuple, right))
     assert kept[2] > 0.97 and kept[0] < 0.05
+    toxic = held_out.filter("grade = 1").groupBy("lang").agg(F.avg((F.col("p_top") >= 0.5).cast("int"))).collect()
+    assert len(toxic) == 4 and all(share < 0.2 for _, share in toxic)
     odd = quality_classifier.score(documents(spark), model).collect()
     assert len(odd) == len(ODD) and all(0 <= r.p_top <= 1 for r in odd)
 
 
+def test_classifier_learns_from_few_ratings_and_keeps_long_texts(spark):
+    # Made-up texts: "grobnik" stands for an insult, and the junk is damaged on purpose.
+    def rude(k):
+        return " ".join(f"{w} grobnik{'aeiou'[k % 5]}" if i % 40 == 7 else w for i, w in enumerate(prose(k, 200).split()))
+
+    junk = [" ".join(w + "###" for w in prose(k, 80).split()) for k in range(40)]
+    rated = [*(prose(k, 200) for k in range(100, 400)), *map(rude, range(500, 510)), *junk]
+    grades = spark.createDataFrame([(k, 2 if k < 300 else 1 if k < 310 else 0) for k in range(len(rated))], "doc_id long, grade int")
+    model = quality_classifier.fit(documents(spark, rated), grades)
+    long = " ".join(f"{w}{k:x}" for k, w in enumerate(prose(3, 100_000).split()))
+    texts = [long, *(prose(k, 150) for k in range(600, 620)), *map(rude, range(700, 720))]
+    kept = {r.doc_id: r.p_top >= 0.5 for r in quality_classifier.score(documents(spark, texts), model).collect()}
+    assert [kept[k] for k in range(len(texts))] == [True] * 21 + [False] * 20
+
+
 def test_ratings_of_one_grade_are_an_error():
     with pytest.raises(ValueError):
         quality_classifier.fit_ordinal([(np.array([1]), np.array([1.0]))], np.array([2]))

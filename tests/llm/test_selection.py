@@ -85,7 +85,7 @@ def test_classifier_on_held_out_labels(spark):
     assert len(odd) == len(ODD) and all(0 <= r.p_top <= 1 for r in odd)
 
 
-def test_classifier_learns_from_few_ratings_and_keeps_long_texts(spark):
+def test_classifier_learns_from_few_ratings(spark):
     # Made-up texts: "grobnik" stands for an insult, and the junk is damaged on purpose.
     def rude(k):
         return " ".join(f"{w} grobnik{'aeiou'[k % 5]}" if i % 40 == 7 else w for i, w in enumerate(prose(k, 200).split()))
@@ -94,10 +94,21 @@ def test_classifier_learns_from_few_ratings_and_keeps_long_texts(spark):
     rated = [*(prose(k, 200) for k in range(100, 400)), *map(rude, range(500, 510)), *junk]
     grades = spark.createDataFrame([(k, 2 if k < 300 else 1 if k < 310 else 0) for k in range(len(rated))], "doc_id long, grade int")
     model = quality_classifier.fit(documents(spark, rated), grades)
-    long = " ".join(f"{w}{k:x}" for k, w in enumerate(prose(3, 100_000).split()))
-    texts = [long, *(prose(k, 150) for k in range(600, 620)), *map(rude, range(700, 720))]
+    texts = [*(prose(k, 150) for k in range(600, 620)), *map(rude, range(700, 720))]
     kept = {r.doc_id: r.p_top >= 0.5 for r in quality_classifier.score(documents(spark, texts), model).collect()}
-    assert [kept[k] for k in range(len(texts))] == [True] * 21 + [False] * 20
+    assert [kept[k] for k in range(len(texts))] == [True] * 20 + [False] * 20
+
+
+def test_long_clean_texts_are_kept(spark):
+    # Made-up texts: words from "0grob" to "59grob" stand for insults, and the junk is damaged on purpose.
+    rude = [" ".join([prose(k, 100), *(f"{(k * 7 + i) % 60}grob" for i in range(20))]) for k in range(100)]
+    junk = [" ".join(w + "###" for w in prose(k, 80).split()) for k in range(40)]
+    rated = [*(prose(k, 200) for k in range(100, 400)), *rude, *junk]
+    grades = spark.createDataFrame([(k, 2 if k < 300 else 1 if k < 400 else 0) for k in range(len(rated))], "doc_id long, grade int")
+    model = quality_classifier.fit(documents(spark, rated), grades)
+    long = " ".join(f"{k:x}{w}" for k, w in enumerate(prose(3, 100_000).split(), 1 << 20))
+    kept = {r.doc_id: r.p_top >= 0.5 for r in quality_classifier.score(documents(spark, [long, rude[0]]), model).collect()}
+    assert kept == {0: True, 1: False}
 
 
 def test_ratings_of_one_grade_are_an_error():

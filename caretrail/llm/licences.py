@@ -5,8 +5,10 @@ line of text) a licence family, ``other`` for licence wording of no known
 family, or ``none``.  It is trained here: on the template statements below with
 words dropped and ordinary words around them, and on a bounded sample of
 paragraphs from the corpus as ``none``.  Part of the training set is held back
-to calibrate the probabilities.  A find is confirmed when the paragraph holds
-most of the word pairs of one of the family's templates.
+to calibrate the probabilities.  Long paragraphs are judged in overlapping
+windows, so that a statement counts the same wherever it stands.  A find is
+confirmed when its window holds most of the word pairs of one of the family's
+templates.
 
 NULL and empty texts have no paragraphs.  Repeated rows have the same finds; a
 corpus without licences gives no rows.
@@ -75,6 +77,11 @@ def _words(paragraph: str) -> list[bytes]:
     return paragraph.translate(_PUNCTUATION).lower().encode().split()
 
 
+# Windows start every _STEP words and are twice as long, so that each statement lies whole in one of them.
+_STEP = max(len(_words(t)) for templates in TEMPLATES.values() for t in templates)
+_WINDOW = 2 * _STEP
+
+
 def _buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of single words and of the pairs that they begin."""
     pairs = hashes[:-1] * MIX[0] + hashes[1:] * MIX[1]
@@ -105,17 +112,30 @@ def _examples(ordinary: list[str], seed: int = 0) -> tuple[list[str], np.ndarray
             template = templates[k % len(templates)]
             words = template.format(*rng.choice(filler, 2)).split()
             words = [w for w in words if rng.random() > 0.05 * (k >= len(templates))]
-            before, after = (list(rng.choice(filler, n)) for n in rng.integers(0, 8, 2) * (k % 2))
-            paragraphs.append(" ".join([*before, *words, *after]))
+            around = list(rng.choice(filler, rng.integers(0, _WINDOW - len(words) + 1) * (k % 2)))
+            before = rng.integers(0, len(around) + 1)
+            paragraphs.append(" ".join([*around[:before], *words, *around[before:]]))
             families.append(FAMILIES.index(family))
     return paragraphs, np.array(families)
 
 
-def fit(ordinary: list[str], steps: int = 150) -> LicenceModel:
-    """Softmax regression on the examples; every fifth is held back for calibration."""
+def fit(ordinary: list[str], steps: int = 600) -> LicenceModel:
+    """Softmax regression on the examples; every fifth is held back for calibration.
+
+    Only the wording of the templates carries weight, so that ordinary words
+    around a statement do not speak against it.
+    """
     paragraphs, families = _examples(ordinary)
     hashes = WordHashes()
-    buckets = [np.concatenate([w, p + _BUCKETS]) for w, p in (_buckets(hashes.of(_words(x))) for x in paragraphs)]
+
+    def features(paragraph: str) -> np.ndarray:
+        single, pair = _buckets(hashes.of(_words(paragraph)))
+        return np.concatenate([single, pair + _BUCKETS])
+
+    wording = np.zeros(2 * _BUCKETS, bool)
+    for part in (part for templates in TEMPLATES.values() for t in templates for part in t.split("{}")):
+        wording[features(part)] = True
+    buckets = [b[wording[b]] for b in map(features, paragraphs)]
     row = np.repeat(np.arange(len(buckets)), list(map(len, buckets)))
     used, column = np.unique(np.concatenate(buckets), return_inverse=True)
     truth = np.eye(len(FAMILIES))[families]
@@ -143,44 +163,57 @@ def fit(ordinary: list[str], steps: int = 150) -> LicenceModel:
     return LicenceModel(full, bias, best[1])
 
 
-def _pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
-    return set(zip(words, words[1:]))
+_TEMPLATE_PAIRS = {
+    family: [{p for p in zip(w, w[1:]) if b"{}" not in p} for w in map(_words, templates)] for family, templates in TEMPLATES.items()
+}
 
 
-def template_match(paragraph: str, family: str) -> float:
-    """Largest share of the word pairs of one template of ``family`` that the paragraph holds."""
-    found = _pairs(_words(paragraph))
-    return max(
-        (len(found & wanted) / len(wanted) for t in TEMPLATES[family] if (wanted := {p for p in _pairs(_words(t)) if b"{}" not in p})),
-        default=0.0,
-    )
+def template_match(words: list[bytes], family: str) -> tuple[float, set[int]]:
+    """Largest share of the word pairs of one template of ``family`` among ``words``, and where these pairs begin."""
+    pairs = list(zip(words, words[1:]))
+    found = set(pairs)
+    share, wanted = max(((len(found & t) / len(t), t) for t in _TEMPLATE_PAIRS[family] if t), key=lambda x: x[0])
+    return share, {k for k, p in enumerate(pairs) if p in wanted}
+
+
+def _windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paragraph, first word and end of every window over paragraphs of these lengths, which follow each other."""
+    count = 1 + np.maximum(0, -(-(length - _WINDOW) // _STEP))
+    paragraph = np.repeat(np.arange(len(length)), count)
+    end = np.cumsum(length)
+    first = (end - length)[paragraph] + _STEP * (np.arange(len(paragraph)) - (np.cumsum(count) - count)[paragraph])
+    return paragraph, first, np.minimum(first + _WINDOW, end[paragraph])
 
 
 def _finds(model: LicenceModel, hashes: WordHashes, text: str) -> list[dict]:
     lines = text.split("\n")
-    words = [_words(line) for line in lines]
-    place = [k for k, w in enumerate(words) if w]
+    by_line = [_words(line) for line in lines]
+    place = [k for k, w in enumerate(by_line) if w]
     if not place:
         return []
-    length = np.array([len(words[k]) for k in place])
-    start = np.cumsum(length) - length
-    single, pair = _buckets(hashes.of([w for k in place for w in words[k]]))
-    scores = model.weights[single]
-    pair_scores = model.weights[_BUCKETS + pair]
-    pair_scores[start[1:] - 1] = 0  # pairs across two paragraphs
-    scores[:-1] += pair_scores
-    probabilities = model.probabilities(np.add.reduceat(scores, start, axis=0))
-    finds = []
+    words = [w for k in place for w in by_line[k]]
+    paragraph, first, end = _windows(np.array([len(by_line[k]) for k in place]))
+    single, pair = _buckets(hashes.of(words))
+    sums = np.zeros((2, len(words) + 1, len(FAMILIES)))
+    np.cumsum(model.weights[single], axis=0, dtype=float, out=sums[0, 1:])
+    np.cumsum(model.weights[_BUCKETS + pair], axis=0, dtype=float, out=sums[1, 1:-1])
+    probabilities = model.probabilities(sums[0, end] - sums[0, first] + sums[1, end - 1] - sums[1, first])
+    candidates = []
     for k in np.flatnonzero(probabilities.argmax(axis=1) > 0):
         family = FAMILIES[int(probabilities[k].argmax())]
-        match = template_match(lines[place[k]], family)
-        if not match:
-            continue  # none of the wording of any known statement
-        finds.append(
-            {"paragraph": place[k], "family": family, "probability": float(probabilities[k].max()), "template_match": match,
-             "confirmed": match >= CONFIRMED, "statement": lines[place[k]]}
-        )
-    return finds
+        match, where = template_match(words[first[k]:end[k]], family)
+        if match:  # else none of the wording of any known statement
+            candidates.append((match, float(probabilities[k].max()), -int(k), family, {int(first[k]) + w for w in where}))
+    finds, taken = [], set()
+    for match, probability, k, family, where in sorted(candidates, key=lambda c: c[:3], reverse=True):
+        if taken.isdisjoint(where):  # else a neighbouring window shows more of the same statement
+            taken |= where
+            line = place[paragraph[-k]]
+            finds.append(
+                {"paragraph": line, "family": family, "probability": probability, "template_match": match,
+                 "confirmed": match >= CONFIRMED, "statement": lines[line]}
+            )
+    return sorted(finds, key=lambda f: f["paragraph"])
 
 
 _FINDS = "array<struct<paragraph: int, family: string, probability: double, template_match: double, confirmed: boolean, statement: string>>"
@@ -191,11 +224,14 @@ _ARROW_FINDS = pa.list_(pa.struct([
 
 
 def ordinary_paragraphs(docs: DataFrame, limit: int = ORDINARY_PARAGRAPHS) -> list[str]:
-    """One paragraph from each of at most ``limit`` documents, without any that name a licence."""
+    """One window of a paragraph from each of at most ``limit`` documents, without any that name a licence."""
     drawn = docs.select("doc_id").orderBy(hash_key("doc_id"), "doc_id").limit(limit)
     lines = F.split(F.col("text").cast("string"), "\n")
-    picked = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(
-        "doc_id", F.substring(F.element_at(lines, (hash_key("doc_id", seed=1) % F.size(lines) + 1).cast("int")), 1, 500).alias("p")
+    line = F.element_at(lines, (hash_key("doc_id", seed=1) % F.size(lines) + 1).cast("int"))
+    first = hash_key("doc_id", seed=2) % F.greatest(F.size("words") - _WINDOW + 1, F.lit(1)) + 1
+    picked = (
+        docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", F.split(line, r"\s+").alias("words"))
+        .select("doc_id", F.array_join(F.slice("words", first.cast("int"), _WINDOW), " ").alias("p"))
     )
     rows = picked.filter("p IS NOT NULL AND NOT lower(p) RLIKE 'licen[cs]e|copyright|redistribut'").orderBy("doc_id").collect()
     return [r.p for r in rows]

@@ -121,3 +121,11 @@ def test_licences_are_found_and_confirmed(spark):
     texts = [*ODD, f"{prose(1, 9)}\nReleased under the MIT License.\n{prose(2, 9)}", "Licensed under CC BY-NC 4.0.", prose(3, 400)]
     rows = licences.scan(documents(spark, texts), model).filter("confirmed").collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == {(len(ODD), 1, "mit"), (len(ODD) + 1, 0, "creative-commons-nc")}
+
+
+def test_licences_inside_long_lines_are_found(spark):
+    model = licences.fit([prose(k, 40) for k in range(300)])
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    texts = [f"{prose(k, 1000 + k)} Released under the MIT License. {prose(k + 50, 990)} {gpl} {prose(k + 90, 300)}" for k in range(30)]
+    rows = licences.scan(documents(spark, [*texts, prose(3, 20_000)]), model).filter("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in rows) == [(k, f) for k in range(30) for f in ("gpl", "mit")]

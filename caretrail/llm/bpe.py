@@ -139,7 +139,7 @@ class WordVocabulary:
             ids = np.delete(ids, places + 1)
         return ids.astype("<u4").tobytes()
 
-    def _pieces(self, word: bytes) -> list[bytes | int]:
+    def pieces(self, word: bytes) -> list[bytes | int]:
         """The pieces of a word as lower-case UTF-8, special tokens as their ids."""
         if word.isalpha():
             return [word.lower()]
@@ -156,7 +156,7 @@ class WordVocabulary:
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Packed ids of runs of characters without ASCII white space."""
-        split = [self._pieces(w) for w in words]
+        split = [self.pieces(w) for w in words]
         pieces = sorted({p for parts in split for p in parts if isinstance(p, bytes)}, key=len)
         packed: dict[bytes | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self._special.values()}
         short = bisect.bisect_right(pieces, LONG_PIECE, key=len)

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join broadcasts after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table, in bytes, that a join broadcasts after measuring it.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its measured size is at most ``max_bytes``.
 
-    Beyond the bound the frame is returned unhinted and Spark plans a shuffle
-    join (or converts it to a broadcast at run time from measured sizes).
+    Text counts by its length and every value by 16 bytes more.  Beyond the
+    bound the frame is returned unhinted and Spark plans a shuffle join (or
+    converts it to a broadcast at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(df.columns)).cast("long"))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:

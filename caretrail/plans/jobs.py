@@ -3,9 +3,12 @@
 A *warehouse* is a folder holding one Parquet folder per table.  Every job
 reads its inputs from the warehouse (or from record DataFrames), writes its
 table, and advances its control-table mark only after the write, so a job
-stopped midway is simply run again.  A table rewritten from its own content
-is checkpointed first.  A table that is missing (or lost its commit marker)
-is rebuilt in full from the layer below.
+stopped midway is simply run again.  A table that is missing (or lost its
+commit marker) is rebuilt in full from the layer below.
+
+Stored tables change by partition.  Silver is partitioned by a hash of the
+facility and gold by year and age group; a job reads and rewrites only the
+partitions that it has to, and new files replace old ones when all are written.
 """
 
 from __future__ import annotations
@@ -30,20 +33,26 @@ from caretrail.operators.quality import (
     finish_checks,
     gate,
 )
+from caretrail.operators.joins import broadcast_if_small, join_null_safe
+from caretrail.plans.gold import FACILITY_COLUMNS as GOLD_FACILITY_COLUMNS
 from caretrail.plans.gold import GOLD_TABLE, build_gold
 from caretrail.operators.enrich import enrich_facilities
 from caretrail.plans.silver import (
+    SILVER_BUCKET,
     SILVER_COLUMNS,
     SILVER_TABLE,
     batch_id,
     dedup_records,
     prepare_batch,
     stamp_silver,
+    with_bucket,
 )
-from caretrail.sources.sinks import cut_lineage, replace_partitions, sink_append, sink_overwrite, sink_partitioned
+from caretrail.sources.sinks import cut_lineage, in_partitions, replace_partitions, sink_append, sink_overwrite, sink_partitioned
 from caretrail.sources.tables import scan_since_watermark, table_exists
 
 CONTROL_TABLE = "load_control"
+# The facility attributes that silver and gold hold.
+SILVER_FACILITIES = "silver_facilities"
 RUNS_TABLE = "load_runs"
 BRONZE_MARK = "bronze_load_timestamp"
 SILVER_MARK = "silver_load_timestamp"
@@ -59,9 +68,13 @@ class EmptyFirstBatchError(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """Table locations under one root folder."""
+    """Table locations under one root folder.
+
+    ``silver_buckets`` is fixed once silver is built.
+    """
 
     root: str
+    silver_buckets: int = 16
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
@@ -245,7 +258,9 @@ def run_build_silver(
     try:
         gates = gate(batch_gates(batch, deduped), on_fail).collect()
         silver = stamp_silver(enrich_facilities(deduped, dim), run_ts).select(*SILVER_COLUMNS)
-        sink_overwrite(silver, wh.path(SILVER_TABLE))
+        sink_partitioned(with_bucket(silver, wh.silver_buckets), wh.path(SILVER_TABLE), [SILVER_BUCKET])
+        if dim is not None:
+            sink_overwrite(dim.coalesce(1), wh.path(SILVER_FACILITIES))
         n_batch = batch.count()
         mark = _max_landed(batch)
     finally:
@@ -265,6 +280,32 @@ def first_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
+def _same_buckets(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored silver rows in the buckets of ``rows``; other buckets are not read."""
+    buckets = [r[0] for r in rows.select(SILVER_BUCKET).distinct().collect()]
+    return stored.filter(F.col(SILVER_BUCKET).isin(buckets))
+
+
+def _add_records(wh: Warehouse, stored: DataFrame, fresh: DataFrame) -> None:
+    """Append the records that silver lacks; move the others to their first file and line.
+
+    A bucket is rewritten only if the batch has an earlier occurrence of one
+    of its records, as a file that arrives late may.
+    """
+    place = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT, SILVER_MARK]
+    seen = F.struct(*place)
+    here = _same_buckets(stored, fresh).select(*schema.BUSINESS_KEY, seen.alias("__stored"))
+    batch = broadcast_if_small(fresh.select(*schema.BUSINESS_KEY, SILVER_BUCKET, seen.alias("__new")))
+    known = cut_lineage(join_null_safe(here, batch, schema.BUSINESS_KEY, "inner"))
+    moved = known.filter(F.col("__new") < F.col("__stored"))
+    if not moved.isEmpty():
+        joined = join_null_safe(_same_buckets(stored, moved), broadcast_if_small(moved.drop("__stored", SILVER_BUCKET)), schema.BUSINESS_KEY)
+        first = {c: F.coalesce(F.col("__new")[c], F.col(c)) for c in place}
+        replace_partitions(joined.withColumns(first).select(*stored.columns), wh.path(SILVER_TABLE), [SILVER_BUCKET])
+    new = semi_join_keys(fresh, broadcast_if_small(known.select(*schema.BUSINESS_KEY)), schema.BUSINESS_KEY, anti=True)
+    sink_partitioned(new.select(*stored.columns), wh.path(SILVER_TABLE), [SILVER_BUCKET], mode="append")
+
+
 def run_upsert_silver(
     spark: SparkSession,
     wh: Warehouse,
@@ -278,15 +319,16 @@ def run_upsert_silver(
 
     Records with a bronze load time are new when they were loaded after the
     last silver load, so a file listed late counts however old it is; others
-    are new when they landed after the stored mark.  A matching silver row
-    takes the batch row's values but keeps the file, line and load time of
-    where the record was first seen.  With no silver table yet (or no
-    mark) this is a full build; an empty batch changes nothing.
+    are new when they landed after the stored mark.  Records that silver holds
+    already stay as they are, unless the batch has an earlier file or line of
+    them; the others are appended.  With no silver table yet (or no mark) this
+    is a full build; an empty batch changes nothing.  Facility attributes of
+    stored rows are the work of :func:`run_refresh_facilities`.
 
     ``merge_key`` swaps the 35-field business key for a coarser one (such as
     :data:`caretrail.schema.MERGE_KEY_6` or ``MERGE_KEY_11``); the batch is
     then reduced to its first row per key, and every silver row with that
-    key takes its values.
+    key takes its values.  The key must hold the facility.
     """
     mark = stored_mark(spark, wh, SILVER_TABLE, SILVER_MARK)
     if mark is None or not wh.exists(spark, SILVER_TABLE):
@@ -300,18 +342,14 @@ def run_upsert_silver(
     deduped = dedup_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         gates = gate(batch_gates(batch, deduped), on_fail).collect()
-        current = wh.read(spark, SILVER_TABLE).select(*SILVER_COLUMNS)
-        stamp = next_stamp(current, SILVER_MARK, run_ts)
-        fresh = stamp_silver(enrich_facilities(deduped, dim), stamp).select(*SILVER_COLUMNS)
-        key = merge_key or schema.BUSINESS_KEY
-        if key == schema.BUSINESS_KEY:
-            lineage = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT, SILVER_MARK]
+        current = wh.read(spark, SILVER_TABLE)
+        fresh = stamp_silver(enrich_facilities(deduped, dim), next_stamp(current, SILVER_MARK, run_ts)).select(*SILVER_COLUMNS)
+        fresh = with_bucket(fresh, wh.silver_buckets)
+        if merge_key is None or merge_key == schema.BUSINESS_KEY:
+            _add_records(wh, current, fresh)
         else:
-            fresh = first_per_key(fresh, key)
-            lineage = []
-        merged = merge_upsert(current, fresh, key, keep_first=lineage)
-        merged = cut_lineage(merged)
-        sink_overwrite(merged, wh.path(SILVER_TABLE))
+            merged = merge_upsert(_same_buckets(current, fresh), first_per_key(fresh, merge_key), merge_key)
+            replace_partitions(merged, wh.path(SILVER_TABLE), [SILVER_BUCKET])
         n_batch = batch.count()
         new_mark = _later(mark, _max_landed(batch))
     finally:
@@ -332,6 +370,8 @@ class GoldLoad:
     cohorts: int
     rows_written: int
     mark: dt.datetime | None
+    partitions: int | None = None
+    touched: DataFrame | None = None
 
 
 def run_build_gold(
@@ -339,7 +379,7 @@ def run_build_gold(
 ) -> GoldLoad:
     """Full gold build from the silver table, written partitioned by year and age group."""
     silver = wh.read(spark, SILVER_TABLE)
-    gold = build_gold(silver, run_ts, keys)
+    gold = build_gold(silver, run_ts, keys, lineage=True)
     sink_partitioned(gold, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
     mark = _max_landed(silver)
     n = wh.read(spark, GOLD_TABLE).count()
@@ -352,14 +392,15 @@ GOLD_COHORT_COLUMNS = ["current_encounter_facility_id", "patient_age_group", "pa
 
 
 def run_refresh_gold(
-    spark: SparkSession, wh: Warehouse, run_ts: dt.datetime, keys: list[str] | None = None
+    spark: SparkSession, wh: Warehouse, run_ts: dt.datetime, keys: list[str] | None = None, batch: DataFrame | None = None
 ) -> GoldLoad:
     """Recompute only the cohorts of silver rows that gold has not taken up.
 
-    Deletion and recomputation use the same cohort key (NULL-safe).  Only
-    the year/age partitions that the recomputed rows fall in are rewritten;
-    their other rows are carried over.  Without a gold table this is a full
-    build.
+    ``batch`` names the cohorts by its cleaned records instead, those that
+    silver held before included.  Deletion and recomputation use the same
+    cohort key (NULL-safe).  Only the year/age partitions that the recomputed
+    rows fall in are read and rewritten; their other rows are carried over.
+    Without a gold table this is a full build.
     """
     keys = keys or schema.COHORT_KEY
     mark = stored_mark(spark, wh, GOLD_TABLE, GOLD_MARK)
@@ -367,31 +408,97 @@ def run_refresh_gold(
         return run_build_gold(spark, wh, run_ts, keys)
     silver = wh.read(spark, SILVER_TABLE)
     changed = unread(silver, SILVER_MARK, read_to(spark, wh, GOLD_TABLE, GOLD_MARK), mark)
-    if not check_min_rows(changed):
+    touched = changed if batch is None else changed.select(*keys).unionByName(batch.select(*keys))
+    cohorts = cut_lineage(affected_keys(touched, keys))
+    n_cohorts = cohorts.count()
+    if not n_cohorts:
         return GoldLoad("skipped", 0, 0, mark)
-    cohorts = cut_lineage(affected_keys(changed, keys))
+    wanted = broadcast_if_small(cohorts)
+    if "Facility_Id" in keys:
+        silver = _same_buckets(silver, with_bucket(cohorts, wh.silver_buckets))
     # The history feeds several aggregates of the rebuild; it is read from silver once.
-    history = semi_join_keys(silver, cohorts, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = build_gold(history, run_ts, keys)
-    gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
-    groups = cohorts.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
-    old = wh.read(spark, GOLD_TABLE)
-    # The partitions the rebuilt rows fall in, read from the history itself.
-    parts = history.select(
-        F.col("Discharge_Year").try_cast("int").alias(schema.GOLD_PARTITIONS[0]),
-        F.col("Age_Group").alias(schema.GOLD_PARTITIONS[1]),
-    ).distinct()
-    in_parts = semi_join_keys(old, parts, schema.GOLD_PARTITIONS)
-    content = cut_lineage(replace_groups(in_parts, fresh, groups, GOLD_COHORT_COLUMNS))
-    replace_partitions(content, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
-    history.unpersist()
-    new_mark = _later(mark, _max_landed(changed))
+    history = semi_join_keys(silver, wanted, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = build_gold(history, run_ts, keys, lineage=True)
+        # The partitions the rebuilt rows fall in, at most as many as gold has.
+        parts = history.select(F.col("Discharge_Year").try_cast("int").alias("year"), "Age_Group").distinct().collect()
+        n_rows = history.count()
+        gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
+        groups = wanted.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
+        old = in_partitions(wh.read(spark, GOLD_TABLE), schema.GOLD_PARTITIONS, parts)
+        replace_partitions(replace_groups(old, fresh, groups, GOLD_COHORT_COLUMNS), wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
+    finally:
+        history.unpersist()
+    newest = changed.agg(F.max(schema.LANDED_AT), F.max(F.unix_micros(SILVER_MARK))).first()
+    new_mark, read = _later(mark, newest[0]), newest[1] or read_to(spark, wh, GOLD_TABLE, GOLD_MARK)
     n = wh.read(spark, GOLD_TABLE).count()
-    n_cohorts = cohorts.count()
-    n_written = content.count()
-    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, n_written, n,
-                _with_read_to({"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)}, newest_load(silver, SILVER_MARK)))
-    return GoldLoad("incremental", n_cohorts, n_written, new_mark)
+    record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, n_rows, n,
+                _with_read_to({"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)}, read))
+    return GoldLoad("incremental", n_cohorts, n_rows, new_mark, len(parts), cohorts)
+
+
+# Facilities --------------------------------------------------------------------------
+
+
+def facility_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` that ``before`` lacks or has with other attributes, NULL equal to NULL.
+
+    Adds ``is_new`` and ``changed_fields``, how many attributes differ; a new
+    facility counts as one whose attributes were all NULL.
+    """
+    attributes = schema.FACILITY_ATTRIBUTES
+    old = before.select("Facility_Id", F.struct(*attributes).alias("__old"))
+    differs = [(~F.col(a).eqNullSafe(F.col("__old")[a])).cast("int") for a in attributes]
+    compared = join_null_safe(after.select("Facility_Id", *attributes), old, ["Facility_Id"]).withColumns(
+        {"is_new": F.col("__old").isNull(), "changed_fields": sum(differs, F.lit(0))}
+    )
+    return compared.filter("is_new OR changed_fields > 0").drop("__old")
+
+
+def _with_new_attributes(rows: DataFrame, facility: str, changes: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``rows`` with the changed attributes of their facility; ``columns`` maps columns to attributes."""
+    new = changes.select(F.col("Facility_Id").alias("__id"), F.struct(*columns.values()).alias("__new"))
+    joined = rows.join(new, rows[facility] == new["__id"], "left")
+    changed = {c: F.when(F.col("__id").isNotNull(), F.col("__new")[a]).otherwise(F.col(c)) for c, a in columns.items()}
+    return joined.withColumns(changed).select(*rows.columns)
+
+
+def run_refresh_facilities(spark: SparkSession, wh: Warehouse, facility_records: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Bring the facility attributes in silver and gold up to date after a new facility file.
+
+    The stored facility table tells what silver and gold were enriched with.
+    Only partitions that hold encounters of a changed facility are rewritten,
+    and in them only those encounters change; a facility that the new file
+    lacks keeps its attributes.  Returns the changed facilities with their
+    number of ``encounters``.  A stopped run is finished by running it again,
+    as the stored facility table is replaced last.
+    """
+    after = cut_lineage(facility_latest(facility_records))
+    before = wh.read(spark, SILVER_FACILITIES) if wh.exists(spark, SILVER_FACILITIES) else after.limit(0)
+    changes = cut_lineage(facility_changes(before, after))
+    few = broadcast_if_small(changes)
+    silver = wh.read(spark, SILVER_TABLE)
+    ids = few.select("Facility_Id")
+    found = _same_buckets(silver, with_bucket(changes, wh.silver_buckets)).join(ids, "Facility_Id", "left_semi")
+    counts = cut_lineage(found.groupBy("Facility_Id", SILVER_BUCKET).agg(F.count(F.lit(1)).alias("encounters")))
+    if not counts.isEmpty():
+        prefixed = {schema.FACILITY_PREFIX + a: a for a in schema.FACILITY_ATTRIBUTES}
+        rows = _with_new_attributes(_same_buckets(silver, counts), "Facility_Id", few, prefixed)
+        replace_partitions(rows, wh.path(SILVER_TABLE), [SILVER_BUCKET])
+        if wh.exists(spark, GOLD_TABLE):
+            gold = wh.read(spark, GOLD_TABLE)
+            theirs = gold.join(ids, gold["current_encounter_facility_id"] == ids["Facility_Id"], "left_semi")
+            parts = theirs.select(*schema.GOLD_PARTITIONS).distinct().collect()
+            rows = in_partitions(gold, schema.GOLD_PARTITIONS, parts)
+            rows = _with_new_attributes(rows, "current_encounter_facility_id", few, GOLD_FACILITY_COLUMNS)
+            replace_partitions(rows, wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
+    n_changes = changes.count()
+    if n_changes or not wh.exists(spark, SILVER_FACILITIES):
+        sink_overwrite(after.coalesce(1), wh.path(SILVER_FACILITIES))
+        record_load(spark, wh, SILVER_FACILITIES, "silver", SILVER_MARK, _max_landed(facility_records), run_ts, n_changes,
+                    after.count(), {"run_mode": "incremental"})
+    per_facility = counts.select("Facility_Id", "encounters")
+    return join_null_safe(changes, per_facility, ["Facility_Id"]).fillna(0, ["encounters"])
 
 
 # Summaries ---------------------------------------------------------------------------
@@ -430,6 +537,7 @@ __all__ = [
     "record_load",
     "run_build_gold",
     "run_build_silver",
+    "run_refresh_facilities",
     "run_refresh_gold",
     "run_summaries",
     "run_upsert_silver",

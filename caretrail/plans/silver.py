@@ -19,6 +19,8 @@ from caretrail.operators.quality import check_duplicates, check_negative_rate, c
 
 SILVER_TABLE = "silver_encounters"
 SOURCE_SYSTEM = "discharge_files"
+# The stored table is partitioned by a hash of the facility, which every business and cohort key holds.
+SILVER_BUCKET = "facility_bucket"
 
 
 def batch_id(layer: str, run_ts: dt.datetime) -> str:
@@ -134,6 +136,11 @@ def silver_rows(
     return stamp_silver(enrich_facilities(dedup_records(cleaned), dim), run_ts)
 
 
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the storage bucket of each row, which depends on its facility alone."""
+    return df.withColumn(SILVER_BUCKET, F.pmod(F.xxhash64("Facility_Id"), F.lit(buckets)).cast("int"))
+
+
 SILVER_COLUMNS = (
     schema.DISCHARGE_FIELDS
     + schema.ENRICHED_FACILITY_COLUMNS

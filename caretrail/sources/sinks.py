@@ -46,8 +46,23 @@ def sink_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overw
     df.hint("rebalance", *by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
+def in_partitions(df: DataFrame, by: list[str], values: list) -> DataFrame:
+    """Rows of ``df`` in the partitions with these ``values`` of ``by``, NULL a value; no other partition is read."""
+    wanted = None
+    for row in values:
+        here = F.lit(True)
+        for column, value in zip(by, row):
+            here = here & F.col(column).eqNullSafe(F.lit(value))
+        wanted = here if wanted is None else wanted | here
+    return df.filter(F.lit(False) if wanted is None else wanted)
+
+
 def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; the others stay as they are."""
+    """Overwrite only the partitions present in ``df``; the others stay as they are.
+
+    ``df`` may read those very partitions: the new files are written beside
+    them and take their place when all are complete.
+    """
     (
         df.hint("rebalance", *by)
         .write.mode("overwrite")

@@ -43,3 +43,11 @@ SELECT *, (SELECT count(*) FROM batch) AS cohorts_recomputed,
        (SELECT count(*) FROM (SELECT DISTINCT discharge_year, Age_Group FROM placed WHERE recomputed)) AS partitions_rewritten
 FROM placed
 """
+
+APPEND_NEW_COLUMNS_SQL = SILVER_CTE + """
+, batch AS (SELECT max(landed_at::DATE) AS day FROM rec)
+SELECT source_file, line_number, Facility_Id, Gender, Total_Charges, Length_of_Stay,
+       CASE WHEN landed_at::DATE = day THEN facility_Facility_Name END AS facility_Facility_Name,
+       CASE WHEN landed_at::DATE = day THEN facility_Total_Beds END AS facility_Total_Beds
+FROM enriched, batch
+"""

@@ -416,19 +416,15 @@ def run_refresh_gold(
     wanted = broadcast_if_small(cohorts)
     if "Facility_Id" in keys:
         silver = _same_buckets(silver, with_bucket(cohorts, wh.silver_buckets))
-    # The history feeds several aggregates of the rebuild; it is read from silver once.
-    history = semi_join_keys(silver, wanted, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = build_gold(history, run_ts, keys, lineage=True)
-        # The partitions the rebuilt rows fall in, at most as many as gold has.
-        parts = history.select(F.col("Discharge_Year").try_cast("int").alias("year"), "Age_Group").distinct().collect()
-        n_rows = history.count()
-        gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
-        groups = wanted.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
-        old = in_partitions(wh.read(spark, GOLD_TABLE), schema.GOLD_PARTITIONS, parts)
-        replace_partitions(replace_groups(old, fresh, groups, GOLD_COHORT_COLUMNS), wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
-    finally:
-        history.unpersist()
+    history = semi_join_keys(silver, wanted, keys)
+    # The partitions the rebuilt rows fall in, at most as many as gold has.
+    counts = history.groupBy(F.col("Discharge_Year").try_cast("int").alias("year"), "Age_Group").count().collect()
+    parts, n_rows = [(r.year, r.Age_Group) for r in counts], sum(r["count"] for r in counts)
+    gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
+    groups = wanted.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
+    old = in_partitions(wh.read(spark, GOLD_TABLE), schema.GOLD_PARTITIONS, parts)
+    fresh = build_gold(history, run_ts, keys, lineage=True)
+    replace_partitions(replace_groups(old, fresh, groups, GOLD_COHORT_COLUMNS), wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
     newest = changed.agg(F.max(schema.LANDED_AT), F.max(F.unix_micros(SILVER_MARK))).first()
     new_mark, read = _later(mark, newest[0]), newest[1] or read_to(spark, wh, GOLD_TABLE, GOLD_MARK)
     n = wh.read(spark, GOLD_TABLE).count()

@@ -37,6 +37,7 @@ from caretrail.operators.reports import (
     wsum,
 )
 from caretrail.plans import base
+from caretrail.sources.sinks import materialize
 
 
 def _money_total(c: str) -> F.Column:
@@ -83,6 +84,54 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return executive_kpis_of(base.silver(spark, data_dir))
 
 
+SLICERS = {
+    "discharge_year": "Discharge_Year",
+    "age_group": "Age_Group",
+    "gender": "Gender",
+    "facility_id": "Facility_Id",
+    "service_area": "Health_Service_Area",
+    "admission_type": "Type_of_Admission",
+}
+
+
+def dashboard_slices_of(silver: DataFrame) -> DataFrame:
+    """Additive executive measures per combination of the six slicers, NULL a value of its own.
+
+    A slice lies within one cohort, so its rows are counted first and the
+    cohort's values are multiplied by their number.
+    """
+    slices = silver.groupBy(*SLICERS.values()).agg(F.count(F.lit(1)).alias("encounters"), F.sum(_score()).cast("bigint").alias("quality_score_sum"))
+    joined = join_null_safe(slices, cohort_profile(silver).drop("encounters"), schema.COHORT_KEY, "left")
+    total = lambda c: F.round(F.col(c).cast(MONEY_TYPE) * F.col("encounters"), 2).cast("double")
+    return joined.select(
+        *[F.col(c).alias(name) for name, c in SLICERS.items()],
+        "encounters",
+        total("lifetime_total_charges").alias("total_charges"),
+        total("lifetime_total_costs").alias("total_costs"),
+        total("lifetime_gross_margin").alias("total_margin"),
+        total("avg_length_of_stay").alias("stay_sum"),
+        total("home_rate").alias("home_rate_sum"),
+        "quality_score_sum",
+    )
+
+
+def kpis_of_slices(slices: DataFrame, selections: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    """Executive figures of any selection, added up from :func:`dashboard_slices_of` without reading gold."""
+    chosen = apply_slicers(slices, selections)
+    total = lambda c: F.round(F.sum(F.col(c).cast("decimal(24,2)")), 2).cast("double")
+    mean = lambda c: F.round(F.try_divide(F.sum(F.col(c).cast("decimal(24,2)")), F.sum("encounters").cast("decimal(20,0)")), 2).cast("double")
+    return chosen.agg(
+        F.coalesce(F.sum("encounters"), F.lit(0)).alias("encounters"),
+        *[total(c).alias(c) for c in ("total_charges", "total_costs", "total_margin")],
+        mean("stay_sum").alias("avg_stay"), mean("home_rate_sum").alias("avg_home_rate"), mean("quality_score_sum").alias("avg_quality_score"),
+    )
+
+
+def dashboard_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored aggregate that answers every combination of dashboard selections."""
+    return materialize(spark, dashboard_slices_of(base.silver(spark, data_dir)), "dashboard_slices")
+
+
 def sliced_executive_kpis(
     spark: SparkSession, data_dir: str, slicers: Mapping[str, Iterable[str]] | None = None
 ) -> DataFrame:
@@ -375,10 +424,10 @@ def charge_cost_points_of(
 ) -> DataFrame:
     """Own charge and cost (NULL as 0) of rows with a selected severity code and age group.
 
-    An empty selection keeps every value; NULL is never selected.
+    An empty selection keeps every row, those with NULL included; a selection with members never keeps NULL.
     """
     sev = code_int("APR_Severity_of_Illness_Code")
-    rows_ = silver.filter(sev.isNotNull() & F.col("Age_Group").isNotNull())
+    rows_ = silver
     codes = list(severity_codes or [])
     ages = list(age_groups or [])
     if codes:
@@ -435,7 +484,7 @@ def facility_summary_of(silver: DataFrame) -> DataFrame:
 
 def facility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary table: gold rows and mean lifetime charges per most recent facility name."""
-    return facility_summary_of(base.silver(spark, data_dir))
+    return materialize(spark, facility_summary_of(base.silver(spark, data_dir)), "facility_summary")
 
 
 def diagnosis_summary_of(silver: DataFrame) -> DataFrame:
@@ -446,7 +495,7 @@ def diagnosis_summary_of(silver: DataFrame) -> DataFrame:
 
 def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary table: gold rows per most recent diagnosis."""
-    return diagnosis_summary_of(base.silver(spark, data_dir))
+    return materialize(spark, diagnosis_summary_of(base.silver(spark, data_dir)), "diagnosis_summary")
 
 
 def patient_summary_of(silver: DataFrame) -> DataFrame:
@@ -462,7 +511,7 @@ def patient_summary_of(silver: DataFrame) -> DataFrame:
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary table: encounter rows and mean lifetime charges by age group and gender."""
-    return patient_summary_of(base.silver(spark, data_dir))
+    return materialize(spark, patient_summary_of(base.silver(spark, data_dir)), "patient_summary")
 
 
 def severity_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:

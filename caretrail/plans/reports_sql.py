@@ -33,7 +33,9 @@ PROFILE_CTE = f"""
       AS lifetime_gross_margin,
     coalesce(round(avg(CAST(Total_Charges AS DECIMAL(18,4))), 2), 0)::DOUBLE AS avg_charge_per_encounter,
     coalesce(round(avg(CAST(Total_Costs AS DECIMAL(18,4))), 2), 0)::DOUBLE AS avg_cost_per_encounter,
-    coalesce(round(avg(Length_of_Stay), 2), 0)::DOUBLE AS avg_length_of_stay,
+    -- The mean rounded half-up in whole numbers, so that 4.975 gives 4.98.
+    coalesce((200 * sum(Length_of_Stay) + count(Length_of_Stay)) // (2 * nullif(count(Length_of_Stay), 0)) / 100, 0)::DOUBLE
+      AS avg_length_of_stay,
     count(DISTINCT {int_sql('CCS_Diagnosis_Code')}) AS unique_diagnoses,
     count(DISTINCT Payment_Typology_1) AS unique_payers,
     count(DISTINCT Facility_Id) AS unique_facilities,
@@ -244,7 +246,7 @@ FROM sums ORDER BY c DESC, Facility_Id ASC LIMIT 5
 CHARGE_COST_POINTS_SQL = GOLD_CTE + f"""
 SELECT source_file, line_number, {int_sql('APR_Severity_of_Illness_Code')} AS severity_code, Age_Group AS age_group,
        coalesce(Total_Charges, 0) AS charges, coalesce(Total_Costs, 0) AS costs
-FROM gold WHERE {int_sql('APR_Severity_of_Illness_Code')} IS NOT NULL AND Age_Group IS NOT NULL
+FROM gold
 """
 
 QUALITY_SCORE_DISTRIBUTION_SQL = GOLD_CTE + """
@@ -318,3 +320,15 @@ FROM ordered
 WINDOW w AS (PARTITION BY Facility_Id, Age_Group, Gender ORDER BY ys, source_file, line_number
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+DASHBOARD_SLICES_SQL = GOLD_CTE + """
+SELECT Discharge_Year AS discharge_year, Age_Group AS age_group, Gender AS gender, Facility_Id AS facility_id,
+       Health_Service_Area AS service_area, Type_of_Admission AS admission_type, count(*) AS encounters,
+       round(sum(CAST(lifetime_total_charges AS DECIMAL(18,2))), 2)::DOUBLE AS total_charges,
+       round(sum(CAST(lifetime_total_costs AS DECIMAL(18,2))), 2)::DOUBLE AS total_costs,
+       round(sum(CAST(lifetime_gross_margin AS DECIMAL(18,2))), 2)::DOUBLE AS total_margin,
+       round(sum(CAST(avg_length_of_stay AS DECIMAL(18,2))), 2)::DOUBLE AS stay_sum,
+       round(sum(CAST(home_rate AS DECIMAL(18,2))), 2)::DOUBLE AS home_rate_sum,
+       sum(quality_score)::BIGINT AS quality_score_sum
+FROM gold GROUP BY ALL
+"""

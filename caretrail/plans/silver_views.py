@@ -14,13 +14,16 @@ from caretrail.operators.enrich import join_coverage
 from caretrail.operators.joins import join_null_safe
 from caretrail.operators.quality import check_duplicates
 from caretrail.plans import base
-from caretrail.plans.silver import prepare_batch, silver_gates
+from caretrail.plans.jobs import Warehouse, run_build_silver
+from caretrail.plans.silver import SILVER_TABLE, prepare_batch, silver_gates
+from caretrail.session import work_folder
 
 
 def build_silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows: one per distinct cleaned record, enriched with its facility."""
-    s = base.silver(spark, data_dir)
-    return s.select(
+    """The silver table after a full load: gated, one row per distinct record, enriched with its facility."""
+    wh = Warehouse(work_folder(spark, "silver-build"))
+    run_build_silver(spark, wh, base.records(spark, data_dir), base.facility_records(spark, data_dir), base.QUERY_RUN_TS)
+    return wh.read(spark, SILVER_TABLE).select(
         "Facility_Id",
         "Facility_Name",
         "Age_Group",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,10 +28,16 @@ def string_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
-    """A file URI made relative to ``root`` (the landed path)."""
-    prefix = os.path.abspath(root).rstrip("/") + "/"
-    return F.regexp_replace(path_col, r"^file:", "").substr(F.lit(len(prefix) + 1), F.lit(1 << 30))
+def file_root(spark: SparkSession, root: str) -> str:
+    """``root`` as its file system names it, with scheme and host where it has them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def relative_path(path: F.Column, root: str) -> F.Column:
+    """A file's full path made relative to ``root`` (from :func:`file_root`), on any file system."""
+    local = re.sub("^file:/+", "/", root).rstrip("/")
+    return F.regexp_replace(path, "^file:/+", "/").substr(F.lit(len(local) + 2), F.lit(1 << 30))
 
 
 def with_file_lineage(df: DataFrame, root: str) -> DataFrame:
@@ -45,7 +52,7 @@ def with_file_lineage(df: DataFrame, root: str) -> DataFrame:
     """
     staged = df.select(
         "*",
-        _relative(F.col("_metadata.file_path"), root).alias(schema.SOURCE_FILE),
+        relative_path(F.col("_metadata.file_path"), file_root(df.sparkSession, root)).alias(schema.SOURCE_FILE),
         F.col("_metadata.file_modification_time").alias(schema.LANDED_AT),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),

@@ -7,10 +7,14 @@ never reads the files it replaces.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from caretrail.session import work_folder
+from caretrail.sources.tables import table_exists
 
 
 def sink_overwrite(df: DataFrame, path: str) -> None:
@@ -23,17 +27,44 @@ def sink_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _columns_path(path: str) -> str:
+    return f"{path.rstrip('/')}_columns"
+
+
 def sink_append_evolve(df: DataFrame, path: str) -> None:
-    """Append a batch that may carry new columns; older files read them back as NULL.
+    """Append a batch that may carry new columns; rows stored earlier read them as NULL.
 
-    Read the table with :func:`read_evolved` (Parquet schema merging).
+    The table's columns are kept beside it, one line for every time they grew,
+    so readers need no footers of older files and no stored file is rewritten.
+    They grow before the rows arrive: a stopped append leaves a table that
+    reads as before.  Read the table with :func:`read_evolved`.
     """
-    df.write.mode("append").option("mergeSchema", True).parquet(path)
+    spark = df.sparkSession
+    known = _stored_columns(spark, path)
+    if known is None:
+        known = spark.read.parquet(path).schema if table_exists(spark, path) else StructType()
+    types = {f.name: f.dataType for f in known}
+    for field in df.schema:
+        if types.setdefault(field.name, field.dataType) != field.dataType:
+            raise ValueError(f"column {field.name} is stored as {types[field.name].simpleString()}")
+    if len(types) > len(known) or not table_exists(spark, _columns_path(path)):
+        grown = StructType([StructField(name, kind) for name, kind in types.items()])
+        spark.createDataFrame([(grown.json(),)], "value string").coalesce(1).write.mode("append").text(_columns_path(path))
+    df.write.mode("append").parquet(path)
+
+
+def _stored_columns(spark: SparkSession, path: str) -> StructType | None:
+    """The widest columns that were stored for the table at ``path``; None if there are none."""
+    if not table_exists(spark, _columns_path(path)):
+        return None
+    lines = [StructType.fromJson(json.loads(r.value)) for r in spark.read.text(_columns_path(path)).collect()]
+    return max(lines, key=len, default=None)
 
 
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table whose files have different columns, as the union of all of them."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """Read a table that :func:`sink_append_evolve` wrote, with all columns it ever got."""
+    columns = _stored_columns(spark, path)
+    return spark.read.schema(columns).parquet(path) if columns else spark.read.option("mergeSchema", True).parquet(path)
 
 
 def sink_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite") -> None:

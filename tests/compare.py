@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDED_TABLES = ["discharge_rows", "facility_rows", "landed_files", "load_control"]
+LANDED_TABLES = ["discharge_rows", "facility_rows", "landed_files", "load_control", "load_runs"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -21,15 +21,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caretrail.llm.prefix_sums import hash_key
 from caretrail.llm.words import WordHashes, utf8
+from caretrail.llm.workspace import Workspace
 from caretrail.sources.tables import read_table
 
 # Most rated texts that the model is fitted on.
 MAX_RATED = 8192
+# A feature needs this many rated texts.
+MIN_TEXTS = 3
 _STEMS = (4, 5)  # lengths of stems
 # Words without any evidence that every text counts as having besides its own, so that one word does not decide on a short text.
 _NEUTRAL_WORDS = 50
@@ -134,7 +138,7 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
     value = np.concatenate([v for _, v in rows]).astype(float)
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f, _ in rows])
     known, texts = np.unique(feature, return_counts=True)
-    known = known[texts >= 3]
+    known = known[texts >= MIN_TEXTS]
 
     def only_known() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not len(known):
@@ -176,27 +180,43 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, s
     return OrdinalModel(known[weights < 0], weights[weights < 0], np.sort(parameters[len(known):]))
 
 
-def _pack(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    features = _Features()
-    for batch in texts:
-        rows = [features.of(t) for t in utf8(batch)]
-        yield pa.StructArray.from_arrays(
-            [pa.array([x.astype(kind).tobytes() for x in column], pa.binary()) for kind, column in (("<u8", [f for f, _ in rows]), ("<f4", [v for _, v in rows]))],
-            names=["features", "values"],
-        )
+def _rated_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every feature of every text, and one without a feature for the text itself."""
+    features, row = _Features(), TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for text, grade in zip(utf8(batch.column("text")), batch.column("grade").to_pylist()):
+            found, values = features.of(text)
+            count = len(found) + 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(count, row)), pa.array(np.full(count, grade, np.int32)),
+                pa.array(np.append(found, np.uint64(0)).view(np.int64), mask=np.arange(count) == count - 1),
+                pa.array(np.append(values, 0.0).astype(np.float32)),
+            ], names=["row", "grade", "feature", "value"])
+            row += 1
 
 
 def fit(docs: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> OrdinalModel:
-    """Fit on ``ratings`` (``doc_id``, integer ``grade``) of texts in ``docs``."""
+    """Fit on ``ratings`` (``doc_id``, integer ``grade``) of texts in ``docs``.
+
+    Which features can count is found out where the texts are; only those are
+    collected.  An empty table of texts gives a model without features.
+    """
+    if docs.isEmpty():
+        return OrdinalModel(np.empty(0, np.uint64), np.empty(0), np.zeros(1))
     rated = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().dropDuplicates(["doc_id"])
     drawn = rated.orderBy(hash_key("doc_id"), "doc_id").limit(max_rated)
-    pack = F.arrow_udf(_pack, "features binary, values binary")
-    rows = (
-        docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # ``max_rated`` short rows
-        .select("doc_id", "grade", pack(F.col("text").cast("string")).alias("f")).orderBy("doc_id").collect()
-    )
-    features = [(np.frombuffer(r.f.features, "<u8"), np.frombuffer(r.f["values"], "<f4")) for r in rows]
-    return fit_ordinal(features, np.array([r.grade for r in rows]))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(drawn), "doc_id")  # ``max_rated`` short rows
+    rows = texts.select("text", "grade").mapInArrow(_rated_features, "row long, grade int, feature long, value float")
+    rows = Workspace(docs.sparkSession, "ratings").store(rows, "features")
+    graded = rows.filter("feature IS NULL").select("row", "grade").orderBy("row").toArrow()
+    grades = graded.column("grade").to_numpy()
+    below = F.sum((F.lit(float(grades.mean()) if len(grades) else 0.0) - F.col("grade")) * F.col("value"))
+    useful = rows.filter("feature IS NOT NULL").groupBy("feature").agg(F.count(F.lit(1)).alias("texts"), below.alias("below"))
+    useful = useful.filter((F.col("texts") >= MIN_TEXTS) & (F.col("below") > 0)).select("feature")
+    kept = rows.join(useful, "feature").select("row", "feature", "value").orderBy("row", "feature").toArrow()
+    cuts = np.searchsorted(kept.column("row").to_numpy(), graded.column("row").to_numpy()[1:])
+    features, values = kept.column("feature").to_numpy().view(np.uint64), kept.column("value").to_numpy()
+    return fit_ordinal(list(zip(np.split(features, cuts), np.split(values, cuts))), grades)
 
 
 def score(docs: DataFrame, model: OrdinalModel, text: str = "text") -> DataFrame:

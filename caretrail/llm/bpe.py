@@ -139,7 +139,7 @@ class WordVocabulary:
             ids = np.delete(ids, places + 1)
         return ids.astype("<u4").tobytes()
 
-    def pieces(self, word: bytes) -> list[bytes | int]:
+    def _pieces(self, word: bytes) -> list[bytes | int]:
         """The pieces of a word as lower-case UTF-8, special tokens as their ids."""
         if word.isalpha():
             return [word.lower()]
@@ -156,7 +156,7 @@ class WordVocabulary:
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Packed ids of runs of characters without ASCII white space."""
-        split = [self.pieces(w) for w in words]
+        split = [self._pieces(w) for w in words]
         pieces = sorted({p for parts in split for p in parts if isinstance(p, bytes)}, key=len)
         packed: dict[bytes | int, bytes] = {i: np.array([i], "<u4").tobytes() for i in self._special.values()}
         short = bisect.bisect_right(pieces, LONG_PIECE, key=len)
@@ -217,10 +217,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(df: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The ``limit`` most frequent words over all texts, ties by their bytes."""
+    """The most frequent words over all texts, at most ``limit``.
+
+    How frequent a word must be is read off a histogram of the counts, so that
+    no more than these words are collected; equally frequent ones are all in or out.
+    """
+    if not limit:
+        return []
     counted = df.select(F.col(text).cast("string")).mapInArrow(_count_words, "word binary, n long")
-    totals = counted.groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in totals.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    totals = Workspace(df.sparkSession, "words").store(counted.groupBy("word").agg(F.sum("n").alias("n")), "totals")
+    level = F.floor(F.log2("n") * 16)
+    words, lowest = 0, None
+    for row in totals.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # at most 1,024 levels
+        words += row["count"]
+        if words > limit:
+            break
+        lowest = row.level
+    return [] if lowest is None else [bytes(r.word) for r in totals.filter(level >= lowest).select("word").collect()]
 
 
 def encode(

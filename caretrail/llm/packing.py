@@ -20,17 +20,18 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caretrail.llm.bpe import WordVocabulary
 from caretrail.llm.tokenizers_dir import tokenizer_path
 from caretrail.llm.words import utf8
 from caretrail.llm.workspace import Workspace
@@ -47,6 +48,8 @@ PART_ROWS = 1 << 15
 # Words and pieces of words that a worker remembers before it starts afresh.
 _REMEMBERED = 600_000
 _ENCODED_TOGETHER = 500
+# Pieces of words as the vocabulary splits them, and line ends.
+_PIECES = regex.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 # A sequence's number holds the round, the part and a count.
 _ROUND_BITS, _PART_BITS = 56, 24
@@ -54,11 +57,18 @@ _PLACES = ("sequence_id", "offset", "_filled")
 
 
 
+def _cut(data: bytes, ends: np.ndarray) -> list[bytes]:
+    """Consecutive parts of ``data`` that end at ``ends``."""
+    cuts = ends.tolist()
+    return [data[a:b] for a, b in zip([0, *cuts], cuts)]
+
+
 class Encoder:
     """Token ids of texts, put together from those of their words.
 
-    The library encodes new pieces of words many at a time, as one text: every
-    piece ends with the only token of it that has the end-of-word suffix.
+    New words are taken together as one text with a line for each.  The library
+    encodes what pieces of them are new, as one text too: every piece ends with
+    the only token of it that has the end-of-word suffix.
     """
 
     def __init__(self, content: str):
@@ -68,22 +78,33 @@ class Encoder:
         self._library = Tokenizer.from_str(content)
         self._library.no_truncation()
         self._library.no_padding()
-        self._vocabulary = WordVocabulary(content)
-        suffix = json.loads(content)["model"]["end_of_word_suffix"]
-        self._ends = np.array([s.endswith(suffix) for s in self._vocabulary.strings])
+        spec, tokens = json.loads(content), self._library.get_vocab(with_added_tokens=True)
+        suffix = spec["model"]["end_of_word_suffix"]
+        self._ends = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
+        self._special = [t["content"].encode() for t in spec["added_tokens"]]
         self._words: dict[bytes, bytes] = {}
-        self._pieces: dict[bytes | int, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        split = [self._vocabulary.pieces(w) for w in words]
-        new = [p for p in {p for parts in split for p in parts} if p not in self._pieces]
-        self._pieces.update((p, np.array([p], "<u4").tobytes()) for p in new if isinstance(p, int))
-        plain = [p for p in new if isinstance(p, bytes)]
-        if plain:
-            ids = np.array(self._library.encode(b" ".join(plain).decode(), add_special_tokens=False).ids, "<u4")
-            packed, ends = ids.tobytes(), ((np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize).tolist()
-            self._pieces.update((p, packed[a:b]) for p, a, b in zip(plain, [0, *ends[:-1]], ends, strict=True))
-        self._words.update((w, b"".join(map(self._pieces.__getitem__, parts))) for w, parts in zip(words, split))
+        lines = b"\n".join(words)
+        if any(s in lines for s in self._special):
+            special = [w for w in words if any(s in w for s in self._special)]
+            self._words.update((w, self._encode(w.decode()).tobytes()) for w in special)
+            words = [w for w in words if w not in self._words]
+            lines = b"\n".join(words)
+        # Capital sigma has one lower-case form here, at the end of a word too.
+        found = _PIECES.findall(unicodedata.normalize("NFC", lines.decode()).replace("Σ", "σ").lower() + "\n")
+        self._pieces["\n"] = b""
+        new = [p for p in set(found) if p not in self._pieces]
+        ids = self._encode(" ".join(new))
+        self._pieces.update(zip(new, _cut(ids.tobytes(), (np.flatnonzero(self._ends[ids]) + 1) * ids.itemsize), strict=True))
+        packed = list(map(self._pieces.__getitem__, found))
+        ends = np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)))
+        self._words.update(zip(words, _cut(b"".join(packed), ends[[p == "\n" for p in found]])))
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._library.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""

@@ -136,19 +136,19 @@ def record_load(
 def load_history(spark: SparkSession, wh: Warehouse, table: str | None = None, n: int = 10) -> DataFrame:
     """The ``n`` most recent recorded loads (optionally of one table), newest first.
 
-    ``version`` numbers each table's loads from 1 in the order they were
-    recorded; ``operation`` is the run mode and the remaining metadata are
+    ``version`` numbers each table's successful loads from 0 in the order they
+    were recorded; ``operation`` is the run mode and the remaining metadata are
     the run's metrics.
     """
     if not wh.exists(spark, RUNS_TABLE):
         return ctl.empty_control(spark).select(F.lit(0).alias("version"), "*").limit(0)
-    runs = ctl.conform_control(wh.read(spark, RUNS_TABLE))
+    runs = ctl.conform_control(wh.read(spark, RUNS_TABLE)).filter("status = 'SUCCESS'")
     if table is not None:
         runs = runs.filter(F.col("table_name") == table)
     from pyspark.sql import Window
 
     w = Window.partitionBy("table_name").orderBy("last_updated", "watermark_column")
-    ranked = runs.withColumn("version", F.row_number().over(w)).select(
+    ranked = runs.withColumn("version", F.row_number().over(w) - 1).select(
         "version",
         "table_name",
         F.col("last_updated").alias("timestamp"),

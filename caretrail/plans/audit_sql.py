@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from caretrail import schema
+from caretrail.plans.audit_views import CODED_FIELDS
 from caretrail.plans.reports_sql import int_sql
 from caretrail.plans.silver_sql import SILVER_CTE
 
@@ -59,3 +60,21 @@ SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY logged_at
             THEN TRY_CAST(trim(metrics['rows_written']) AS BIGINT) END AS rows_written
 FROM load_runs WHERE status = 'SUCCESS'
 """
+
+
+def _drift_sql(column: str) -> str:
+    return f"""
+SELECT d.day AS batch_date, '{column}' AS column_name, d.n AS batch_rows, d.earlier AS earlier_rows,
+       (SELECT count(DISTINCT {column}) FROM landed WHERE day = d.day
+          AND {column} NOT IN (SELECT {column} FROM landed WHERE day < d.day AND {column} IS NOT NULL)) AS new_values,
+       (SELECT count({column}) FROM landed WHERE day = d.day
+          AND {column} NOT IN (SELECT {column} FROM landed WHERE day < d.day AND {column} IS NOT NULL)) AS new_value_rows,
+       (SELECT sum(abs(here / d.n - before / d.earlier)) / 2 FROM (
+          SELECT count(*) FILTER (day = d.day) AS here, count(*) FILTER (day < d.day) AS before FROM landed GROUP BY {column})) AS drift
+FROM days d WHERE d.earlier > 0"""
+
+
+BATCH_VALUE_DRIFT_SQL = """
+WITH landed AS (SELECT *, file_modified_at::DATE AS day FROM discharge_rows),
+days AS (SELECT day, count(*) AS n, (sum(count(*)) OVER (ORDER BY day) - count(*))::BIGINT AS earlier FROM landed GROUP BY day)
+""" + " UNION ALL ".join(map(_drift_sql, CODED_FIELDS))

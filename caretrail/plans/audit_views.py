@@ -22,10 +22,10 @@ RAW_FIELDS = [schema.snake_name(h) for h in schema.DISCHARGE_HEADERS]
 _BLANK = " \t"
 
 
-def _by_value(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """How many rows have each value of each field: one scan, reduced before the shuffle."""
+def _by_value(rows: DataFrame, fields: list[str], *within: str) -> DataFrame:
+    """How many rows have each value of each field (``within`` other columns): one scan, reduced before the shuffle."""
     values = F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).cast("string").alias("value")) for f in fields])
-    return rows.select(F.explode(values).alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    return rows.select(*within, F.explode(values).alias("v")).groupBy(*within, "v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def column_profile(rows: DataFrame, fields: list[str]) -> DataFrame:
@@ -60,6 +60,47 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(read_table(spark, data_dir, "discharge_rows"), RAW_FIELDS)
 
 
+# Coded columns whose values are the same from day to day.
+CODED_FIELDS = [
+    "facility_id", "ccs_diagnosis_code", "apr_drg_code", "age_group", "gender", "race", "ethnicity", "type_of_admission",
+    "patient_disposition", "apr_severity_of_illness_code", "apr_risk_of_mortality", "payment_typology_1",
+    "emergency_department_indicator",
+]
+
+
+def value_drift(rows: DataFrame, fields: list[str], day: Column) -> DataFrame:
+    """Per day but the first and field: how far its values differ from those of all earlier days.
+
+    ``drift`` is the share of the day's rows that would have to change their
+    value to match the earlier shares: 0 for equal shares, 1 if no value is
+    common.  It is summed over the day's own values, those above their earlier
+    share, so no day is compared with values that it lacks.  Values are exact
+    text, and NULL is a value of its own.
+    """
+    counted = _by_value(rows.withColumn("__day", day), fields, "__day")
+
+    def before(n: str, *keys: str) -> Column:
+        days_before = Window.partitionBy(*keys).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(n).over(days_before), F.lit(0))
+
+    days = counted.groupBy("column_name", "__day").agg(F.sum("n").alias("batch_rows"))
+    days = days.withColumn("earlier_rows", before("batch_rows", "column_name")).filter("earlier_rows > 0")
+    values = counted.withColumn("__earlier", before("n", "column_name", "value")).join(days, ["column_name", "__day"])
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    above = F.greatest(whole("n") * whole("earlier_rows") - whole("__earlier") * whole("batch_rows"), F.lit(0))
+    new = F.col("value").isNotNull() & (F.col("__earlier") == 0)
+    return values.groupBy(F.col("__day").alias("batch_date"), "column_name", "batch_rows", "earlier_rows").agg(
+        F.count_if(new).alias("new_values"),
+        F.coalesce(F.sum(F.when(new, F.col("n"))), F.lit(0)).alias("new_value_rows"),
+        F.sum(above).cast("double").alias("__above"),
+    ).withColumn("drift", F.col("__above") / (whole("batch_rows") * whole("earlier_rows")).cast("double")).drop("__above")
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each landing day's coded values differ from everything landed before."""
+    return value_drift(read_table(spark, data_dir, "discharge_rows"), CODED_FIELDS, F.to_date("file_modified_at"))
+
+
 def typed_fields() -> dict[str, Column]:
     """The raw columns that cleaning or gold gives a type, as they are typed."""
     codes = [

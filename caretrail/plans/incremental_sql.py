@@ -51,3 +51,15 @@ SELECT source_file, line_number, Facility_Id, Gender, Total_Charges, Length_of_S
        CASE WHEN landed_at::DATE = day THEN facility_Total_Beds END AS facility_Total_Beds
 FROM enriched, batch
 """
+
+# By default the first file by path is withdrawn: gold is that of the other files' records.
+WITHDRAW_FILES_SQL = GOLD_CTE.replace(
+    "FROM discharge_rows", "FROM discharge_rows WHERE source_file <> (SELECT min(source_file) FROM discharge_rows)"
+) + """
+SELECT source_file, line_number, Facility_Id, Age_Group, Gender, (row_number() OVER w)::INT AS encounter_sequence_number,
+       round(coalesce(sum(CAST(Total_Charges AS DECIMAL(18,4))) OVER w, 0), 2)::DOUBLE AS cumulative_charges,
+       encounters, lifetime_total_charges
+FROM gold
+WINDOW w AS (PARTITION BY Facility_Id, Age_Group, Gender ORDER BY year_int NULLS FIRST, source_file, line_number
+             ROWS UNBOUNDED PRECEDING)
+"""

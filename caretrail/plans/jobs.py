@@ -47,10 +47,13 @@ from caretrail.plans.silver import (
     stamp_silver,
     with_bucket,
 )
+from caretrail.sources.files import new_files
 from caretrail.sources.sinks import cut_lineage, in_partitions, replace_partitions, sink_append, sink_overwrite, sink_partitioned
 from caretrail.sources.tables import scan_since_watermark, table_exists
 
 CONTROL_TABLE = "load_control"
+# Discharge files that were taken back; no load reads them again.
+WITHDRAWN_FILES = "withdrawn_files"
 # The facility attributes that silver and gold hold.
 SILVER_FACILITIES = "silver_facilities"
 RUNS_TABLE = "load_runs"
@@ -198,6 +201,11 @@ def _with_read_to(metadata: dict[str, str], read: int | None) -> dict[str, str]:
     return metadata if read is None else metadata | {"read_to": str(read)}
 
 
+def without_withdrawn(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Records or listed files but those of withdrawn files."""
+    return new_files(rows, wh.read(spark, WITHDRAWN_FILES)) if wh.exists(spark, WITHDRAWN_FILES) else rows
+
+
 def _max_landed(df: DataFrame) -> dt.datetime | None:
     return df.agg(F.max(schema.LANDED_AT)).first()[0]
 
@@ -250,6 +258,7 @@ def run_build_silver(
     on_fail: str = "warn",
 ) -> SilverLoad:
     """Full silver load: clean, enrich, gate, de-duplicate and write; then record the mark."""
+    records = without_withdrawn(spark, wh, records)
     if not check_min_rows(records):
         raise EmptyFirstBatchError("the first silver load found no records")
     dim = facility_latest(facility_records) if facility_records is not None else None
@@ -280,7 +289,7 @@ def first_per_key(df: DataFrame, key: list[str]) -> DataFrame:
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
 
 
-def _same_buckets(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def same_buckets(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """The stored silver rows in the buckets of ``rows``; other buckets are not read."""
     buckets = [r[0] for r in rows.select(SILVER_BUCKET).distinct().collect()]
     return stored.filter(F.col(SILVER_BUCKET).isin(buckets))
@@ -294,12 +303,12 @@ def _add_records(wh: Warehouse, stored: DataFrame, fresh: DataFrame) -> None:
     """
     place = [schema.SOURCE_FILE, schema.LINE_NUMBER, schema.LANDED_AT, SILVER_MARK]
     seen = F.struct(*place)
-    here = _same_buckets(stored, fresh).select(*schema.BUSINESS_KEY, seen.alias("__stored"))
+    here = same_buckets(stored, fresh).select(*schema.BUSINESS_KEY, seen.alias("__stored"))
     batch = broadcast_if_small(fresh.select(*schema.BUSINESS_KEY, SILVER_BUCKET, seen.alias("__new")))
     known = cut_lineage(join_null_safe(here, batch, schema.BUSINESS_KEY, "inner"))
     moved = known.filter(F.col("__new") < F.col("__stored"))
     if not moved.isEmpty():
-        joined = join_null_safe(_same_buckets(stored, moved), broadcast_if_small(moved.drop("__stored", SILVER_BUCKET)), schema.BUSINESS_KEY)
+        joined = join_null_safe(same_buckets(stored, moved), broadcast_if_small(moved.drop("__stored", SILVER_BUCKET)), schema.BUSINESS_KEY)
         first = {c: F.coalesce(F.col("__new")[c], F.col(c)) for c in place}
         replace_partitions(joined.withColumns(first).select(*stored.columns), wh.path(SILVER_TABLE), [SILVER_BUCKET])
     new = semi_join_keys(fresh, broadcast_if_small(known.select(*schema.BUSINESS_KEY)), schema.BUSINESS_KEY, anti=True)
@@ -333,6 +342,7 @@ def run_upsert_silver(
     mark = stored_mark(spark, wh, SILVER_TABLE, SILVER_MARK)
     if mark is None or not wh.exists(spark, SILVER_TABLE):
         return run_build_silver(spark, wh, records, facility_records, run_ts, on_fail)
+    records = without_withdrawn(spark, wh, records)
     new = unread(records, BRONZE_MARK, read_to(spark, wh, SILVER_TABLE, SILVER_MARK), mark)
     if not check_min_rows(new):
         n = wh.read(spark, SILVER_TABLE).count()
@@ -348,7 +358,7 @@ def run_upsert_silver(
         if merge_key is None or merge_key == schema.BUSINESS_KEY:
             _add_records(wh, current, fresh)
         else:
-            merged = merge_upsert(_same_buckets(current, fresh), first_per_key(fresh, merge_key), merge_key)
+            merged = merge_upsert(same_buckets(current, fresh), first_per_key(fresh, merge_key), merge_key)
             replace_partitions(merged, wh.path(SILVER_TABLE), [SILVER_BUCKET])
         n_batch = batch.count()
         new_mark = _later(mark, _max_landed(batch))
@@ -391,6 +401,30 @@ def run_build_gold(
 GOLD_COHORT_COLUMNS = ["current_encounter_facility_id", "patient_age_group", "patient_gender"]
 
 
+def rebuild_cohorts(
+    spark: SparkSession, wh: Warehouse, cohorts: DataFrame, run_ts: dt.datetime, keys: list[str], parts: list | None = None
+) -> tuple[int, int]:
+    """Replace the gold rows of ``cohorts`` by their history in silver; returns partitions and rows written.
+
+    Only the gold partitions that the history falls in are rewritten, or
+    ``parts`` where the history may have left some.
+    """
+    wanted = broadcast_if_small(cohorts)
+    silver = wh.read(spark, SILVER_TABLE)
+    if "Facility_Id" in keys:
+        silver = same_buckets(silver, with_bucket(cohorts, wh.silver_buckets))
+    history = semi_join_keys(silver, wanted, keys)
+    # The partitions the rebuilt rows fall in, at most as many as gold has.
+    counts = history.groupBy(F.col("Discharge_Year").try_cast("int").alias("year"), "Age_Group").count().collect()
+    parts = parts or [(r.year, r.Age_Group) for r in counts]
+    gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
+    groups = wanted.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
+    old = in_partitions(wh.read(spark, GOLD_TABLE), schema.GOLD_PARTITIONS, parts)
+    fresh = build_gold(history, run_ts, keys, lineage=True)
+    replace_partitions(replace_groups(old, fresh, groups, GOLD_COHORT_COLUMNS), wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
+    return len(parts), sum(r["count"] for r in counts)
+
+
 def run_refresh_gold(
     spark: SparkSession, wh: Warehouse, run_ts: dt.datetime, keys: list[str] | None = None, batch: DataFrame | None = None
 ) -> GoldLoad:
@@ -413,24 +447,13 @@ def run_refresh_gold(
     n_cohorts = cohorts.count()
     if not n_cohorts:
         return GoldLoad("skipped", 0, 0, mark)
-    wanted = broadcast_if_small(cohorts)
-    if "Facility_Id" in keys:
-        silver = _same_buckets(silver, with_bucket(cohorts, wh.silver_buckets))
-    history = semi_join_keys(silver, wanted, keys)
-    # The partitions the rebuilt rows fall in, at most as many as gold has.
-    counts = history.groupBy(F.col("Discharge_Year").try_cast("int").alias("year"), "Age_Group").count().collect()
-    parts, n_rows = [(r.year, r.Age_Group) for r in counts], sum(r["count"] for r in counts)
-    gold_keys = dict(zip(keys, GOLD_COHORT_COLUMNS))
-    groups = wanted.select(*[F.col(k).alias(gold_keys[k]) for k in keys])
-    old = in_partitions(wh.read(spark, GOLD_TABLE), schema.GOLD_PARTITIONS, parts)
-    fresh = build_gold(history, run_ts, keys, lineage=True)
-    replace_partitions(replace_groups(old, fresh, groups, GOLD_COHORT_COLUMNS), wh.path(GOLD_TABLE), schema.GOLD_PARTITIONS)
+    parts, n_rows = rebuild_cohorts(spark, wh, cohorts, run_ts, keys)
     newest = changed.agg(F.max(schema.LANDED_AT), F.max(F.unix_micros(SILVER_MARK))).first()
     new_mark, read = _later(mark, newest[0]), newest[1] or read_to(spark, wh, GOLD_TABLE, GOLD_MARK)
     n = wh.read(spark, GOLD_TABLE).count()
     record_load(spark, wh, GOLD_TABLE, "gold", GOLD_MARK, new_mark, run_ts, n_rows, n,
                 _with_read_to({"run_mode": "incremental", "cohorts_recomputed": str(n_cohorts)}, read))
-    return GoldLoad("incremental", n_cohorts, n_rows, new_mark, len(parts), cohorts)
+    return GoldLoad("incremental", n_cohorts, n_rows, new_mark, parts, cohorts)
 
 
 # Facilities --------------------------------------------------------------------------
@@ -475,11 +498,11 @@ def run_refresh_facilities(spark: SparkSession, wh: Warehouse, facility_records:
     few = broadcast_if_small(changes)
     silver = wh.read(spark, SILVER_TABLE)
     ids = few.select("Facility_Id")
-    found = _same_buckets(silver, with_bucket(changes, wh.silver_buckets)).join(ids, "Facility_Id", "left_semi")
+    found = same_buckets(silver, with_bucket(changes, wh.silver_buckets)).join(ids, "Facility_Id", "left_semi")
     counts = cut_lineage(found.groupBy("Facility_Id", SILVER_BUCKET).agg(F.count(F.lit(1)).alias("encounters")))
     if not counts.isEmpty():
         prefixed = {schema.FACILITY_PREFIX + a: a for a in schema.FACILITY_ATTRIBUTES}
-        rows = _with_new_attributes(_same_buckets(silver, counts), "Facility_Id", few, prefixed)
+        rows = _with_new_attributes(same_buckets(silver, counts), "Facility_Id", few, prefixed)
         replace_partitions(rows, wh.path(SILVER_TABLE), [SILVER_BUCKET])
         if wh.exists(spark, GOLD_TABLE):
             gold = wh.read(spark, GOLD_TABLE)
@@ -500,11 +523,11 @@ def run_refresh_facilities(spark: SparkSession, wh: Warehouse, facility_records:
 # Summaries ---------------------------------------------------------------------------
 
 
-def run_summaries(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime) -> dict[str, int]:
-    """Replace the three summary tables from the gold table, unless they already show its last load."""
+def run_summaries(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime, force: bool = False) -> dict[str, int]:
+    """Replace the three summary tables from the gold table, unless they already show its last load (``force``: always)."""
     source = read_to(spark, wh, GOLD_TABLE, GOLD_MARK)
     shown = read_to(spark, wh, SUMMARIES, GOLD_MARK)
-    if source is not None and shown == source and all(wh.exists(spark, t) for t in SUMMARY_TABLES):
+    if not force and source is not None and shown == source and all(wh.exists(spark, t) for t in SUMMARY_TABLES):
         return {}
     gold = wh.read(spark, GOLD_TABLE)
     tables = {

@@ -8,8 +8,9 @@ never reads the files it replaces.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -103,6 +104,19 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, by: list[str], gone: Column) -> None:
+    """Leave no rows in the partitions that hold rows where ``gone``.
+
+    For use after :func:`replace_partitions`, which can't replace a partition
+    by nothing: where it had no rows to write, the old ones are still there.
+    """
+    table = spark.read.parquet(path)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+    stored = StructType([f for f in table.schema if f.name not in by])
+    for row in table.filter(gone).select(folder.alias("folder")).distinct().collect():
+        spark.createDataFrame([], stored).write.mode("overwrite").parquet(unquote(row.folder))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` in a new folder of the shared work area and read it back."""
     path = work_folder(spark, name)

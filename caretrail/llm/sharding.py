@@ -7,10 +7,11 @@ and only the bin that holds the median is looked at more closely in the next
 pass, so the driver sees some hundred sums a node at any scale.  The finished
 tree is one expression that gives every row its shard.
 
-Rows with the same metadata are ordered by their text and then by a hash of
-the row: equal texts share a shard unless a cut falls among them, and a group
-of copies of any size can be divided.  Missing metadata counts as the lowest
-value, a missing text as no bytes; each row has a shard, repeated rows too.  An
+Rows with the same metadata are ordered by a hash of their text, and no cut falls
+among equal texts: copies with the same metadata share a shard.  Only copies that
+together are larger than a shard are ordered by a hash of the row too, and
+divided.  Missing metadata counts as the lowest
+value, also that of a missing text, which has no bytes; each row has a shard, repeated rows too.  An
 empty table gives no rows.
 """
 
@@ -128,15 +129,21 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, dimensions: Sequence[st
     ``size`` is the bytes of the text and :data:`ROW_BYTES`; ``slot`` numbers
     the rows of a shard from 0.
     """
-    copies = F.shiftleft(hash_key("text") % 65536, 16) + hash_key("doc_id") % 65536
-    keys = [F.shiftleft(c, 32) + copies for c in _coordinates(docs, dimensions)]
     items = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
-        *[k.alias(f"_key{d}") for d, k in enumerate(keys)],
+        F.xxhash64("text").alias("_text"),
+        *[F.when(F.col("text").isNull(), 0).otherwise(c).alias(f"_at{d}") for d, c in enumerate(_coordinates(docs, dimensions))],
     )
     items = Workspace(docs.sparkSession, "shards").store(items, "items")
+    shard_size = (items.agg(F.sum("size")).first()[0] or 0) / shards
+    # Fewer texts than there are shards can be that large.
+    divided = [r[0] for r in items.groupBy("_text").agg(F.sum("size").alias("s")).filter(F.col("s") > shard_size).select("_text").collect()]
+    within = F.when(F.col("_text").isin(divided), hash_key("doc_id")).otherwise(hash_key("_text", seed=1))
+    copies = F.shiftleft(hash_key("_text") % 65536, 16) + within % 65536
+    keys = [f"_key{d}" for d in range(len(dimensions))]
+    items = items.withColumns({k: F.shiftleft(F.col(f"_at{d}"), 32) + copies for d, k in enumerate(keys)})
     tree = _Node(0, shards)
     leaves = [tree]
     while any(n.shards > 1 for n in leaves):

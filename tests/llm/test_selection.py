@@ -25,6 +25,18 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.assign_shards(documents(spark).limit(0), shards=5).count() == 0
 
 
+def test_copies_share_a_shard_unless_larger_than_one(spark):
+    texts = [t for k in range(60) for t in [prose(k, 40)] * (1 + k % 7)] + [prose(99, 40)] * 400 + [None] * 5
+    rows = sharding.assign_shards(documents(spark, texts).withColumn("lang", F.lit("en")), shards=6).collect()
+    places, sizes = {}, [0] * 6
+    for r in rows:
+        places.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert len(places.pop(prose(99, 40))) > 1
+    assert all(len(p) == 1 for p in places.values())
+    assert max(sizes) - min(sizes) <= 7 * max(r["size"] for r in rows)
+
+
 def test_mix_meets_its_targets(spark):
     texts = [*ODD, *(prose(k, 20 + k % 90) for k in range(200))]
     docs = documents(spark, texts)

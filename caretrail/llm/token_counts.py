@@ -3,8 +3,9 @@
 Only lengths leave the workers.  A text is cut where white space follows
 another character: no token of a byte-level vocabulary crosses that point and
 its neighbours do not change how either side is split, so the counts of the
-parts add up to the count of the text.  Parts recur, so each worker encodes a
-part once, in batches of about equal bytes, and remembers its count.
+parts add up to the count of the text.  Documents are taken in batches of about
+equal bytes.  Parts recur, so a worker encodes the parts that are new to it once
+a batch and remembers their counts.
 
 NULL and empty texts have no tokens.  A text without white space is one part.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,15 +58,15 @@ class _Counter:
         self._tokenizer.no_padding()
         self._counts: dict[str, int] = {}
 
-    def count(self, text: str) -> int:
-        parts, counts = _PARTS.findall(text), self._counts
+    def count(self, texts: list[str]) -> list[int]:
+        parts, counts = [_PARTS.findall(t) for t in texts], self._counts
         if len(counts) > REMEMBERED_PARTS:
             counts.clear()
-        new = [p for p in dict.fromkeys(parts) if p not in counts]
+        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in counts]
         for group in balanced(new):
             encoded = self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
             counts.update(zip(group, map(len, encoded)))
-        return sum(map(counts.__getitem__, parts))
+        return [sum(map(counts.__getitem__, p)) for p in parts]
 
 
 def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", n_tokens: str = "n_tokens") -> DataFrame:
@@ -80,7 +82,8 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", n_tokens: st
     def lengths(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _Counter(shared.value)
         for batch in texts:
-            yield pa.array([counter.count(t.as_py() or "") for t in batch], pa.int64())
+            groups = balanced(t.as_py() or "" for t in batch)
+            yield pa.array(chain.from_iterable(map(counter.count, groups)), pa.int64())
 
     return df.withColumn(n_tokens, lengths(F.col(text).cast("string")))
 

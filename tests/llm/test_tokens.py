@@ -42,6 +42,24 @@ def test_counts_equal_the_library(spark):
     }
 
 
+def test_one_call_counts_parts_of_many_texts():
+    class Library:
+        """Stands in for the tokenizer and notes what it is given."""
+
+        calls = []
+
+        def encode_batch_fast(self, parts, add_special_tokens):
+            self.calls.append(parts)
+            return [[0] * len(p) for p in parts]
+
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts._Counter(file.read())
+    counter._tokenizer = Library()
+    assert counter.count(["one two", "", "two one two"]) == [7, 0, 11]
+    assert counter.count(["one"]) == [3]
+    assert Library.calls == [["one", " two", "two", " one"]]
+
+
 def test_empty_table(spark):
     empty = documents(spark).limit(0)
     assert bpe.encode(empty, tokenizer_path("word_bpe_49k.json")).count() == 0

@@ -6,9 +6,10 @@ family, or ``none``.  It is trained here: on the template statements below with
 words dropped and ordinary words around them, and on a bounded sample of
 paragraphs from the corpus as ``none``.  Part of the training set is held back
 to calibrate the probabilities.  Long paragraphs are judged in overlapping
-windows, so that a statement counts the same wherever it stands.  A find is
+windows, so that a statement counts the same wherever it stands, and lines that
+follow each other are judged together too, as notices are often wrapped.  A find is
 confirmed when its window holds most of the word pairs of one of the family's
-templates.
+templates and no other family's wording is closer.
 
 NULL and empty texts have no paragraphs.  Repeated rows have the same finds; a
 corpus without licences gives no rows.
@@ -33,28 +34,62 @@ TEMPLATES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
+    ],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+    ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+    ],
+    "mpl": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ],
     "creative-commons-nc": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ],
+    "creative-commons-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
     ],
     "creative-commons": [
         "Licensed under CC BY 4.0.",
-        "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ],
     "other": [
         "Licensed under the {} License.",
@@ -69,7 +104,6 @@ ORDINARY_PARAGRAPHS = 4000
 VARIANTS = 150
 # Share of a template's word pairs that confirms a find.
 CONFIRMED = 0.8
-_BUCKETS = 1 << 16
 _PUNCTUATION = str.maketrans(dict.fromkeys(".,;:()\"'", " "))
 
 
@@ -82,20 +116,30 @@ _STEP = max(len(_words(t)) for templates in TEMPLATES.values() for t in template
 _WINDOW = 2 * _STEP
 
 
-def _buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of single words and of the pairs that they begin."""
-    pairs = hashes[:-1] * MIX[0] + hashes[1:] * MIX[1]
-    return (hashes >> np.uint64(48)).astype(np.int64), (pairs >> np.uint64(48)).astype(np.int64)
+def _pairs(single: np.ndarray) -> np.ndarray:
+    """Hashes of the word pairs that single words begin."""
+    return single[:-1] * MIX[0] + single[1:] * MIX[1]
 
 
 @dataclass
 class LicenceModel:
-    """Weights by bucket and family (pairs after words), one bias a family, and the calibration's temperature."""
+    """Weights by feature and family, one bias a family, and the calibration's temperature.
+
+    Features are the words and word pairs of the templates, known by their
+    sorted 64-bit hashes; the last row of ``weights`` is for all others and zero.
+    """
 
+    features: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
 
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Rows of ``weights`` for these hashes."""
+        place = np.searchsorted(self.features, hashes)
+        known = self.features[np.minimum(place, len(self.features) - 1)] == hashes
+        return np.where(known, place, len(self.features))
+
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         z = (logits + self.bias) / self.temperature
         z = np.exp(z - z.max(axis=1, keepdims=True))
@@ -129,27 +173,24 @@ def fit(ordinary: list[str], steps: int = 600) -> LicenceModel:
     hashes = WordHashes()
 
     def features(paragraph: str) -> np.ndarray:
-        single, pair = _buckets(hashes.of(_words(paragraph)))
-        return np.concatenate([single, pair + _BUCKETS])
-
-    wording = np.zeros(2 * _BUCKETS, bool)
-    for part in (part for templates in TEMPLATES.values() for t in templates for part in t.split("{}")):
-        wording[features(part)] = True
-    buckets = [b[wording[b]] for b in map(features, paragraphs)]
-    row = np.repeat(np.arange(len(buckets)), list(map(len, buckets)))
-    used, column = np.unique(np.concatenate(buckets), return_inverse=True)
+        single = hashes.of(_words(paragraph))
+        return np.concatenate([single, _pairs(single)])
+
+    used = np.unique(np.concatenate([features(part) for templates in TEMPLATES.values() for t in templates for part in t.split("{}")]))
+    model = LicenceModel(used, np.zeros((len(used) + 1, len(FAMILIES))), np.zeros(len(FAMILIES)))
+    known = [k[k < len(used)] for k in (model.places(features(p)) for p in paragraphs)]
+    row, column = np.repeat(np.arange(len(known)), list(map(len, known))), np.concatenate(known)
     truth = np.eye(len(FAMILIES))[families]
     held = np.arange(len(families)) % 5 == 0
-    weights, bias = np.zeros((len(used), len(FAMILIES))), np.zeros(len(FAMILIES))
+    weights, bias = model.weights, model.bias
     first, second = np.zeros_like(weights), np.zeros_like(weights)
 
     def logits() -> np.ndarray:
-        return np.stack([np.bincount(row, w[column], minlength=len(buckets)) for w in weights.T], axis=1)
+        return np.stack([np.bincount(row, w[column], minlength=len(known)) for w in weights.T], axis=1)
 
-    model = LicenceModel(weights, bias)
     for step in range(1, steps + 1):
         error = np.where(held[:, None], 0, model.probabilities(logits()) - truth) / (~held).sum()
-        gradient = np.stack([np.bincount(column, e[row], minlength=len(used)) for e in error.T], axis=1) + 1e-6 * weights
+        gradient = np.stack([np.bincount(column, e[row], minlength=len(weights)) for e in error.T], axis=1) + 1e-6 * weights
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         weights -= 0.03 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         bias -= 0.5 * error.sum(axis=0)
@@ -158,9 +199,8 @@ def fit(ordinary: list[str], steps: int = 600) -> LicenceModel:
         model.temperature = temperature
         loss = -np.log(np.maximum((model.probabilities(scores) * truth[held]).sum(axis=1), 1e-12)).mean()
         best = min(best, (loss, temperature))
-    full = np.zeros((2 * _BUCKETS, len(FAMILIES)), np.float32)
-    full[used] = weights
-    return LicenceModel(full, bias, best[1])
+    model.temperature = best[1]
+    return model
 
 
 _TEMPLATE_PAIRS = {
@@ -176,6 +216,12 @@ def template_match(words: list[bytes], family: str) -> tuple[float, set[int]]:
     return share, {k for k, p in enumerate(pairs) if p in wanted}
 
 
+def _outmatched(words: list[bytes], family: str, match: float) -> bool:
+    """Whether the wording of another family is closer to ``words``, as where licences differ by one word."""
+    found = set(zip(words, words[1:]))
+    return any(len(found & t) > match * len(t) for other, templates in _TEMPLATE_PAIRS.items() if other != family for t in templates if t)
+
+
 def _windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Paragraph, first word and end of every window over paragraphs of these lengths, which follow each other."""
     count = 1 + np.maximum(0, -(-(length - _WINDOW) // _STEP))
@@ -185,18 +231,34 @@ def _windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return paragraph, first, np.minimum(first + _WINDOW, end[paragraph])
 
 
+def _paragraphs(by_line: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every line, and of every run of lines without an empty one between them."""
+    length = np.array(list(map(len, by_line)))
+    end = np.cumsum(length)
+    blank = np.flatnonzero(length == 0)
+    edges = np.unique(np.concatenate([[0], end[blank], end[-1:]]))
+    wrapped = np.searchsorted(end, edges[:-1], "right") < np.searchsorted(end, edges[1:], "left")
+    lines = length > 0
+    return (
+        np.concatenate([(end - length)[lines], edges[:-1][wrapped]]),
+        np.concatenate([end[lines], edges[1:][wrapped]]),
+    )
+
+
 def _finds(model: LicenceModel, hashes: WordHashes, text: str) -> list[dict]:
     lines = text.split("\n")
     by_line = [_words(line) for line in lines]
-    place = [k for k, w in enumerate(by_line) if w]
-    if not place:
+    words = [w for line in by_line for w in line]
+    if not words:
         return []
-    words = [w for k in place for w in by_line[k]]
-    paragraph, first, end = _windows(np.array([len(by_line[k]) for k in place]))
-    single, pair = _buckets(hashes.of(words))
+    start, stop = _paragraphs(by_line)
+    paragraph, first, end = _windows(stop - start)
+    shift = (start - (np.cumsum(stop - start) - (stop - start)))[paragraph]
+    first, end = first + shift, end + shift
+    single = hashes.of(words)
     sums = np.zeros((2, len(words) + 1, len(FAMILIES)))
-    np.cumsum(model.weights[single], axis=0, dtype=float, out=sums[0, 1:])
-    np.cumsum(model.weights[_BUCKETS + pair], axis=0, dtype=float, out=sums[1, 1:-1])
+    np.cumsum(model.weights[model.places(single)], axis=0, dtype=float, out=sums[0, 1:])
+    np.cumsum(model.weights[model.places(_pairs(single))], axis=0, dtype=float, out=sums[1, 1:-1])
     probabilities = model.probabilities(sums[0, end] - sums[0, first] + sums[1, end - 1] - sums[1, first])
     candidates = []
     for k in np.flatnonzero(probabilities.argmax(axis=1) > 0):
@@ -204,14 +266,15 @@ def _finds(model: LicenceModel, hashes: WordHashes, text: str) -> list[dict]:
         match, where = template_match(words[first[k]:end[k]], family)
         if match:  # else none of the wording of any known statement
             candidates.append((match, float(probabilities[k].max()), -int(k), family, {int(first[k]) + w for w in where}))
-    finds, taken = [], set()
-    for match, probability, k, family, where in sorted(candidates, key=lambda c: c[:3], reverse=True):
+    finds, taken, line_ends = [], set(), np.cumsum(list(map(len, by_line)))
+    for match, probability, _, family, where in sorted(candidates, key=lambda c: (c[0] >= CONFIRMED, len(c[4]), *c[:3]), reverse=True):
         if taken.isdisjoint(where):  # else a neighbouring window shows more of the same statement
             taken |= where
-            line = place[paragraph[-k]]
+            line, last = (int(np.searchsorted(line_ends, w, "right")) for w in (min(where), max(where) + 1))
+            confirmed = match >= CONFIRMED and not _outmatched(words[min(where):max(where) + 2], family, match)
             finds.append(
                 {"paragraph": line, "family": family, "probability": probability, "template_match": match,
-                 "confirmed": match >= CONFIRMED, "statement": lines[line]}
+                 "confirmed": confirmed, "statement": "\n".join(lines[line:last + 1])}
             )
     return sorted(finds, key=lambda f: f["paragraph"])
 

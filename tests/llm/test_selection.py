@@ -141,3 +141,26 @@ def test_licences_inside_long_lines_are_found(spark):
     texts = [f"{prose(k, 1000 + k)} Released under the MIT License. {prose(k + 50, 990)} {gpl} {prose(k + 90, 300)}" for k in range(30)]
     rows = licences.scan(documents(spark, [*texts, prose(3, 20_000)]), model).filter("confirmed").collect()
     assert sorted((r.doc_id, r.family) for r in rows) == [(k, f) for k in range(30) for f in ("gpl", "mit")]
+
+
+# Notices as files carry them, with the family that each belongs to.
+NOTICES = [
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published"),
+    ("creative-commons-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("creative-commons", "This work is licensed under a Creative Commons Attribution 4.0\nInternational License."),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the Software), to deal"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"),
+    ("mit", "SPDX-License-Identifier: MIT"), ("mpl", "SPDX-License-Identifier: MPL-2.0"), ("isc", "Released under the ISC License."),
+]
+
+
+def test_similar_and_wrapped_notices_are_told_apart(spark):
+    model = licences.fit([prose(k, 40) for k in range(300)])
+    texts = [f"{prose(k, 30)}\n\n{notice}\n\n{prose(k + 50, 30)}" for k, (_, notice) in enumerate(NOTICES)]
+    rows = licences.scan(documents(spark, [*texts, "\n".join(["Released under the MIT License.", "Licensed under CC BY-NC 4.0."])]), model)
+    found = sorted((r.doc_id, r.family) for r in rows.filter("confirmed").collect())
+    both = [(len(NOTICES), "creative-commons-nc"), (len(NOTICES), "mit")]
+    assert found == [(k, family) for k, (family, _) in enumerate(NOTICES)] + both
+    assert {r.paragraph for r in rows.filter(f"confirmed AND doc_id < {len(NOTICES)}").collect()} == {2}

@@ -136,14 +136,18 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, dimensions: Sequence[st
         F.xxhash64("text").alias("_text"),
         *[F.when(F.col("text").isNull(), 0).otherwise(c).alias(f"_at{d}") for d, c in enumerate(_coordinates(docs, dimensions))],
     )
-    items = Workspace(docs.sparkSession, "shards").store(items, "items")
+    workspace = Workspace(docs.sparkSession, "shards")
+    items = workspace.store(items, "items")
     shard_size = (items.agg(F.sum("size")).first()[0] or 0) / shards
     # Fewer texts than there are shards can be that large.
     divided = [r[0] for r in items.groupBy("_text").agg(F.sum("size").alias("s")).filter(F.col("s") > shard_size).select("_text").collect()]
     within = F.when(F.col("_text").isin(divided), hash_key("doc_id")).otherwise(hash_key("_text", seed=1))
     copies = F.shiftleft(hash_key("_text") % 65536, 16) + within % 65536
     keys = [f"_key{d}" for d in range(len(dimensions))]
-    items = items.withColumns({k: F.shiftleft(F.col(f"_at{d}"), 32) + copies for d, k in enumerate(keys)})
+    # Stored, as every cut refers to the keys many times.
+    items = workspace.store(
+        items.select("doc_id", "size", "text_crc32", *[(F.shiftleft(F.col(f"_at{d}"), 32) + copies).alias(k) for d, k in enumerate(keys)]), "keyed"
+    )
     tree = _Node(0, shards)
     leaves = [tree]
     while any(n.shards > 1 for n in leaves):

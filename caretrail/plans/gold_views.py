@@ -9,16 +9,19 @@ from caretrail import schema
 from caretrail.functions import code_int
 from caretrail.plans import base
 from caretrail.plans.gold import build_gold
+from caretrail.plans.silver import MANY_ROWS
 
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 88-column gold profile over every silver encounter."""
-    return build_gold(base.silver(spark, data_dir), base.QUERY_RUN_TS)
+    silver = base.silver(spark, data_dir)
+    return build_gold(silver, base.QUERY_RUN_TS, code_texts=silver.count() > MANY_ROWS)
 
 
 def patient_gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 88-column profile with cohorts keyed by the five demographic fields, so a patient spans facilities."""
-    return build_gold(base.silver(spark, data_dir), base.QUERY_RUN_TS, keys=schema.PATIENT_FIELDS)
+    silver = base.silver(spark, data_dir)
+    return build_gold(silver, base.QUERY_RUN_TS, keys=schema.PATIENT_FIELDS, code_texts=silver.count() > MANY_ROWS)
 
 
 def year_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from caretrail import schema
+from caretrail.operators.coding import code_columns, decode_columns
 from caretrail.operators.profile import running_totals, with_order_keys
+from caretrail.plans import base
 from caretrail.plans.gold import GOLD_COLUMNS, build_gold
+from caretrail.plans.silver import dedup_records
 
 RUN_TS = dt.datetime(2025, 1, 2, 3, 4, 5)
 
@@ -120,3 +123,27 @@ def test_gold_options(spark):
     deduped = build_gold(twice, RUN_TS, dedup_after_windows=True)
     assert deduped.count() == 4
     assert deduped.filter("current_encounter_facility_id = '1'").select("total_lifetime_encounters").distinct().first()[0] == 6
+
+
+def test_codes_keep_every_value_and_leave_columns_with_many_alone(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, None, None), (4, "a", None)], "id int, x string, y string")
+    coded, codes = code_columns(rows, [["x", "y"]])
+    assert coded.columns == ["id", "__code0"] and codes["__code0"].count() == 3
+    back = decode_columns(coded, codes).select("id", "x", "y")
+    assert sorted(back.collect(), key=lambda r: r.id) == rows.collect()
+
+
+def test_gold_is_the_same_with_coded_texts(spark, sf0001):
+    silver = base.silver(spark, sf0001)
+    plain, coded = (build_gold(silver, base.QUERY_RUN_TS, lineage=True, code_texts=c) for c in (False, True))
+    assert plain.columns == coded.columns
+    assert plain.exceptAll(coded).isEmpty() and coded.exceptAll(plain).isEmpty()
+
+
+def test_records_that_share_a_hash_are_told_apart_by_their_values(spark):
+    """NULLs leave no trace in a hash, so the first two records have the same; the last repeats the first."""
+    at = dt.datetime(2025, 1, 1)
+    rows = [("b", 1, at, "x", None), ("b", 2, at, None, "x"), ("a", 7, at, "y", "y"), ("a", 9, at, "x", None)]
+    records = spark.createDataFrame(rows, "source_file string, line_number long, landed_at timestamp, p string, q string")
+    got = dedup_records(records, ["p", "q"]).select("p", "q", "source_file", "line_number").collect()
+    assert sorted(map(tuple, got), key=str) == [("x", None, "a", 9), ("y", "y", "a", 7), (None, "x", "b", 2)]

@@ -33,7 +33,7 @@ from caretrail.sources.tables import read_table
 # Most frequent words that the lexicon holds: it stays a few megabytes for any corpus.
 LEXICON_WORDS = 100_000
 # Words a worker remembers between texts before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 # Distinct words counted in memory before a partial count goes on to the shuffle.
 COUNTED_WORDS = 500_000
 
@@ -198,6 +198,11 @@ def _slices(batch: pa.Array, rows: int = 500) -> Iterator[list[bytes]]:
         yield [t or b"" for t in data.slice(start, rows).to_pylist()]
 
 
+def _joined(parts: Iterator[list], kind: pa.DataType) -> pa.Array:
+    """One Arrow array of all ``parts``, of which only one is held as Python objects at a time."""
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(part, kind) for part in parts)])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
@@ -260,7 +265,7 @@ def encode(
     def packed_ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(shared.value, Lexicon(SparkFiles.get(shipped)))
         for batch in texts:
-            yield pa.array([ids for part in _slices(batch) for ids in encoder.encode(part)], pa.binary())
+            yield _joined((encoder.encode(part) for part in _slices(batch)), pa.binary())
 
     return df.withColumn(ids, packed_ids(F.col(text).cast("string")))
 
@@ -274,7 +279,8 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "ids", decoded: str = "deco
     def text_of(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = shared.value
         for batch in packed:
-            yield pa.array([vocabulary.decode(np.frombuffer(p.as_py() or b"", "<u4")) for p in batch], pa.string())
+            parts = ([vocabulary.decode(np.frombuffer(ids, "<u4")) for ids in part] for part in _slices(batch))
+            yield _joined(parts, pa.string())
 
     return df.withColumn(decoded, text_of(F.col(ids)))
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caretrail.functions import count_where, pct
+from caretrail.operators.coding import split_by_hash
 
 CHECK_COLUMNS = ["check", "subject", "violations", "total", "pct", "threshold", "passed"]
 
@@ -75,10 +76,13 @@ def check_duplicates(
 ) -> DataFrame:
     """Rows minus distinct value tuples of ``cols`` (NULL equal to NULL).
 
-    The distinct tuples are counted with a grouped aggregate, which reduces
-    repeated tuples map-side before the shuffle.
+    Only tuples that share their hash with another are compared in full, with
+    a grouped aggregate that reduces repeated tuples before the shuffle.
     """
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    alone, alike = split_by_hash(df.select(*cols), list(cols))
+    distinct = alike.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).select("__n")
+    if alone is not None:
+        distinct = distinct.unionByName(alone.select(F.lit(1).cast("long").alias("__n")))
     counts = distinct.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).alias("total"),
         F.count(F.lit(1)).alias("__groups"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from caretrail import schema
 from caretrail.operators.coding import code_columns, decode_columns
 from caretrail.operators.profile import running_totals, with_order_keys
+from caretrail.operators.quality import check_duplicates
 from caretrail.plans import base
 from caretrail.plans.gold import GOLD_COLUMNS, build_gold
 from caretrail.plans.silver import dedup_records
@@ -147,3 +148,5 @@ def test_records_that_share_a_hash_are_told_apart_by_their_values(spark):
     records = spark.createDataFrame(rows, "source_file string, line_number long, landed_at timestamp, p string, q string")
     got = dedup_records(records, ["p", "q"]).select("p", "q", "source_file", "line_number").collect()
     assert sorted(map(tuple, got), key=str) == [("x", None, "a", 9), ("y", "y", "a", 7), (None, "x", "b", 2)]
+    check = check_duplicates(records, ["p", "q"], 0.0).first()
+    assert (check.violations, check.total) == (1, 4)

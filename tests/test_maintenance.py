@@ -48,6 +48,23 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     assert stats["row_count"] == snap.count() and stats["partitions"] == len(counts_after)
 
 
+def test_compaction_keeps_no_copy_of_the_rows(spark, scratch):
+    path = os.path.join(scratch, "t")
+    rows = spark.range(20000).select((F.col("id") % 2).alias("part"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 8).alias("text"))
+    rows.repartition(6).write.partitionBy("part").parquet(path)
+    copies = os.path.join(scratch, "checkpoints")
+    previous = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(copies)
+    try:
+        assert compact_table(spark, path, ["part"])["partitions_rewritten"] == 2
+    finally:
+        spark.sparkContext.setCheckpointDir(previous)
+    kept = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(copies) for f in files)
+    assert kept < 1 << 20  # the texts take 10 MB
+    after = spark.read.parquet(path)
+    assert after.count() == 20000 and after.exceptAll(rows.select("text", F.col("part").cast("int"))).isEmpty()
+
+
 def test_approximate_patients_stay_within_five_percent(spark):
     silver = base.silver(spark, _data())
     approx = {r["discharge_year"]: r for r in approx_unique_patients_of(silver).collect()}

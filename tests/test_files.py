@@ -105,3 +105,23 @@ def test_stream_takes_each_file_once_and_sets_drifted_files_aside(spark):
     bad = sorted(r["source_file"] for r in spark.read.parquet(rejected).collect())
     assert bad == ["landing/discharges/2024/01/03/b.csv", "landing/discharges/2024/01/04/c.csv"]
     assert rows.filter(F.col("bronze_batch_id") == "bronze_batch_20250101_000000").count() == 2
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    sizes = {"a.csv": 7, "b.csv": 1, "c.csv": 12}
+    for name, n in sizes.items():
+        _write(root, name, ["v"], [[str(k)] for k in range(1, n + 1)], dt.datetime(2024, 1, 2))
+    paths = [os.path.join(root, name) for name in sizes]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")  # files span batches
+    try:
+        rows = scan_csv_raw(spark, paths, ["v"], root)
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+        split = scan_csv_raw(spark, paths, ["v"], root, multi_line=False)
+        for got in (rows.collect(), split.collect(), rows.coalesce(1).collect(), rows.filter("v > 1").collect()):
+            assert got and all(r["line_number"] == int(r["v"]) for r in got)
+        assert {r[0]: r[1] for r in rows.groupBy("source_file").count().collect()} == sizes
+    finally:
+        spark.conf.set(setting, before)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schema
 from caretrail.sources.files import read_by_header, scan_csv_raw
-from caretrail.streaming.ingest import ingest_available, read_stream_table
+from caretrail.streaming.ingest import file_headers, ingest_available, read_stream_table
 
 STANDARD = ",".join(schema.DISCHARGE_HEADERS)
 
@@ -125,3 +125,13 @@ def test_lines_are_numbered_where_they_are_read(spark):
         assert {r[0]: r[1] for r in rows.groupBy("source_file").count().collect()} == sizes
     finally:
         spark.conf.set(setting, before)
+
+
+def test_only_first_lines_are_looked_up_as_headers(spark):
+    day = dt.datetime(2024, 1, 2)
+    lines = spark.createDataFrame(
+        [("h", "a", day, 0, 1), ("x", "a", day, 0, 2), ("y", "a", day, 64, 1), ("k", "b", day, 0, 1)],
+        "value string, path string, landed_at timestamp, block long, place long",
+    )
+    got = {(r["path"], r["header_line"], r["line_count"]) for r in file_headers(lines).collect()}
+    assert got == {("a", "h", 2), ("b", "k", 0)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def test_parity_check_passes(spark):
     assert (row["only_incremental"], row["only_full"], row["passed"]) == (0, 0, True)
 
 
+def test_batches_hold_every_day():
+    days = [dt.date(2024, 1, d) for d in range(1, 8)]
+    assert incremental_views.batch_ends(days, 2) == [days[2], days[6]]
+    assert incremental_views.batch_ends(days[:1], 2) == days[:1]
+    assert incremental_views.batch_ends([], 2) == []
+
+
 def test_replay_ends_at_the_full_build(spark):
     d = _data()
     days = incremental_views.replay_daily_batches(spark, d).orderBy("batch_date").collect()

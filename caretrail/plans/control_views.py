@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schema
 from caretrail.operators import control as ctl
+from caretrail.operators.coding import split_by_hash
 from caretrail.plans import base
 from caretrail.plans.silver import prepare_batch
 from caretrail.sources.tables import read_table
@@ -89,7 +90,8 @@ def affected_cohorts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``history_rows`` counts distinct records landed up to that day in the
     day's cohorts.  A record joins a cohort's history on the first day any of
-    its copies landed; per-cohort history sizes are running sums over days,
+    its copies landed, which only records that share a hash are compared for;
+    per-cohort history sizes are running sums over days,
     computed on a table with one row per (cohort, day).
     """
     keys = schema.COHORT_KEY
@@ -102,10 +104,11 @@ def affected_cohorts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce(year < F.year("__date"), F.lit(False))).alias("late_rows"),
     )
     touched = batch.groupBy("__date", *keys).agg(F.lit(1).alias("__t"))
-    first_seen = (
-        batch.groupBy(*schema.BUSINESS_KEY).agg(F.min("__date").alias("__date"))
-        .groupBy(*keys, "__date").agg(F.count(F.lit(1)).alias("__new"))
-    )
+    alone, alike = split_by_hash(batch.select(*schema.BUSINESS_KEY, "__date"), schema.BUSINESS_KEY)
+    distinct = alike.groupBy(*schema.BUSINESS_KEY).agg(F.min("__date").alias("__date")).select(*keys, "__date")
+    if alone is not None:
+        distinct = distinct.unionByName(alone.select(*keys, "__date"))
+    first_seen = distinct.groupBy(*keys, "__date").agg(F.count(F.lit(1)).alias("__new"))
     events = touched.select(*keys, "__date", F.lit(0).cast("bigint").alias("__new"), F.lit(1).alias("__t")).unionByName(
         first_seen.select(*keys, "__date", "__new", F.lit(0).alias("__t"))
     )

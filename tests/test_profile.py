@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caretrail import schema
 from caretrail.operators.coding import code_columns, decode_columns
-from caretrail.operators.profile import running_totals, with_order_keys
+from caretrail.operators.profile import latest_by_year, order_codes, running_totals, with_order_keys
 from caretrail.operators.quality import check_duplicates
 from caretrail.plans import base
 from caretrail.plans.gold import GOLD_COLUMNS, build_gold
@@ -112,6 +112,16 @@ def test_as_of_carries_values_over_years_with_only_nulls(spark):
     assert by_year == {("1", 2014): "A", ("1", 2015): "A", ("1", 2016): "B", ("2", 2016): "A"}
 
 
+def test_latest_values_take_no_row_for_each_value(spark):
+    """Texts, coded or not, and numbers come out as they are, from one row for each cohort and year."""
+    silver = order_codes(with_order_keys(_silver(spark, _hand_rows())))
+    sources = {"dx": F.col("CCS_Diagnosis_Description"), "stay": F.col("Length_of_Stay")}
+    for coded in (True, False):
+        got = latest_by_year(silver, ["Facility_Id"], sources, code_texts=coded)
+        assert sorted(map(tuple, got.collect())) == [("1", 2014, "A", 2), ("1", 2015, "A", 2), ("1", 2016, "B", 5), ("2", 2016, "A", 1)]
+        assert "Generate" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_gold_options(spark):
     """Whole-life recency, the modal payer rule and the post-window de-duplication."""
     silver = _silver(spark, _hand_rows())
